@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashscope.operators.lineage import materialize
+
 COUNT = "crash_count"
 
 
@@ -80,9 +82,10 @@ def keep_top_keys(counts: DataFrame, key: str, k: int, per=()) -> DataFrame:
 
     Totals are summed over the other grouping columns (typically the year), so this differs from a
     per-year top-k. The chosen keys number at most ``k`` per group; they join back as a broadcast
-    semi-join.
+    semi-join. The counts are materialized first, because they are read twice.
     """
     per = _names(per)
+    counts = materialize(counts)
     totals = counts.groupBy(*per, key).agg(F.sum(COUNT).alias("_total"))
     order = [F.desc("_total"), F.asc_nulls_first(key)]
     if per:

@@ -32,7 +32,7 @@ from crashscope.plans.us import (
     finish_top_states_per_severity,
     us_table,
 )
-from crashscope.session import fresh_dir
+from crashscope.session import checkpoint_root, fresh_dir
 from crashscope.sources import store
 from crashscope.sources.readers import load_us
 
@@ -40,7 +40,14 @@ US_COLUMNS_WITH_YEAR = 47
 
 
 class GroupedSections:
-    """One grouping-sets aggregate and a way to cut out the rows of one grouping set."""
+    """One grouping-sets aggregate and a way to cut out the rows of one grouping set.
+
+    The aggregate (one row per key of every section, small whatever the input size) is
+    checkpointed to the session's checkpoint folder as soon as it is built. Without that, Catalyst
+    pushes each section's grouping-id filter below the aggregate and every section would scan the
+    source again; with it, the source is read exactly once and the lineage is cut, so losing an
+    executor later never re-reads the source.
+    """
 
     def __init__(self, base: DataFrame, sets: dict, aggs: list):
         self.sets = sets
@@ -52,6 +59,8 @@ class GroupedSections:
         self.agg = base.groupingSets(list(sets.values()), *self.columns).agg(
             F.count(F.lit(1)).alias(COUNT), *aggs, F.grouping_id().alias("_gid")
         )
+        checkpoint_root(base.sparkSession)
+        self.agg = self.agg.checkpoint(eager=True)
 
     def gid(self, name: str) -> int:
         grouped = set(self.sets[name])

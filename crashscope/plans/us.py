@@ -19,6 +19,7 @@ from crashscope.functions.routes import (
     on_interstate,
 )
 from crashscope.operators.counting import COUNT, count_by, rank_by_count, top_counts
+from crashscope.operators.lineage import materialize
 from crashscope.sources.readers import read_table
 
 # Weather filters of the state rankings: (name, predicate on weather_condition).
@@ -273,16 +274,17 @@ def peak_day_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar day with the most crashes, broken down by state and by California's weather.
 
     One grouping-sets aggregate yields the per-day totals and the per-day breakdowns from a single
-    scan; the peak day (one row) then selects its breakdown rows.
+    scan (materialized, one row per day and state or condition); the peak day (one row) then
+    selects its breakdown rows.
     """
     us = us_table(spark, source_dir).select(
         F.to_date(parse_wall_clock("start_time")).alias("day"),
         "state",
         F.when((F.col("state") == "CA"), F.col("weather_condition")).alias("ca_weather"),
     ).where(F.col("day").isNotNull())
-    agg = us.groupingSets([["day"], ["day", "state"], ["day", "ca_weather"]], "day", "state",
-                          "ca_weather").agg(
-        F.count(F.lit(1)).alias(COUNT), F.grouping_id().alias("_g")
+    agg = materialize(
+        us.groupingSets([["day"], ["day", "state"], ["day", "ca_weather"]], "day", "state",
+                        "ca_weather").agg(F.count(F.lit(1)).alias(COUNT), F.grouping_id().alias("_g"))
     )
     # grouping_id bits follow (day, state, ca_weather); a set bit means "not grouped".
     totals = agg.where(F.col("_g") == 3).select("day", COUNT)

@@ -1,9 +1,9 @@
 """Per-year trends of the US export: bins, weather, states, calendar and hotspots.
 
 These analyses drop rows whose start time does not parse (no NULL year) and drop NULL grouping keys.
-Data-driven temperature bins are cut from the whole table's range with scalar subqueries, and the
-year-by-bin grid (every year paired with every bin, empty pairs counted 0) is generated from the
-distinct years, so it stays a single lazy plan with no driver round trip.
+Data-driven temperature bins are cut from the whole table's range: one scan builds a small histogram
+of exact values, whose extent feeds scalar subqueries; the year-by-bin grid (every year paired with
+every bin, empty pairs counted 0) is generated from the distinct years, not by a cross join.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,8 @@ from crashscope.functions.binning import (
 )
 from crashscope.functions.dates import month_name, parse_wall_clock, weekday_name
 from crashscope.operators.counting import COUNT, count_by, fill_grid, keep_top_keys, top_counts
-from crashscope.plans.us import us_table
+from crashscope.operators.lineage import materialize
+from crashscope.plans.us import start_year, us_table
 
 WIDTH = 5.0
 TREND_CONDITIONS = ["Heavy Rain", "Light Snow", "Snow", "Mostly Cloudy"]
@@ -41,6 +42,16 @@ def valid_year_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- data-driven temperature bins ---------------------------------------------------------------
 
 
+def temperature_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per (year, exact temperature) over the whole table, NULL year and NULL value kept.
+
+    Temperatures take a few thousand distinct values, so this one scan shrinks the table to a small
+    histogram (materialized); the extent, the bins and the year grid are all computed from it.
+    """
+    us = us_table(spark, source_dir).select(start_year().alias("year"), "temperature")
+    return materialize(count_by(us, "year", "temperature"))
+
+
 def bin_scalars(table: DataFrame, column: str, width: float = WIDTH):
     """Scalar subqueries for the lowest value and the number of ``width`` bins of a column."""
     ext = table.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
@@ -55,14 +66,18 @@ def _bins(n):
 
 
 def yearly_temp_bin_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Counts per (year, temperature bin) over the full year-by-bin grid, empty pairs 0."""
-    us = us_table(spark, source_dir)
-    lo, n = bin_scalars(us, "temperature")
-    rows = dated(spark, source_dir).select(
-        "year", equal_width_bin("temperature", lo, n, WIDTH).alias("bin")
-    )
-    counts = count_by(rows.where(F.col("bin").isNotNull()), "year", "bin")
-    grid = rows.select("year").distinct().select("year", F.explode(_bins(n)).alias("bin"))
+    """Counts per (year, temperature bin) over the full year-by-bin grid, empty pairs 0.
+
+    Bins are cut from the whole table's range (rows of every year, parseable or not).
+    """
+    hist = temperature_histogram(spark, source_dir)
+    lo, n = bin_scalars(hist, "temperature")
+    dated_hist = hist.where(F.col("year").isNotNull())
+    binned = dated_hist.select(
+        "year", equal_width_bin("temperature", lo, n, WIDTH).alias("bin"), COUNT
+    ).where(F.col("bin").isNotNull())
+    counts = binned.groupBy("year", "bin").agg(F.sum(COUNT).alias(COUNT))
+    grid = dated_hist.select("year").distinct().select("year", F.explode(_bins(n)).alias("bin"))
     return fill_grid(counts, grid, ["year", "bin"]).withColumn(
         "temp_range", equal_width_label("bin", lo, WIDTH)
     )
@@ -87,11 +102,11 @@ def temp_bin_trend(spark: SparkSession, source_dir: str, k: int = 15) -> DataFra
 
 def top_temp_bins(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` data-driven bins with the most crashes over the whole table (empty bins count 0)."""
-    us = us_table(spark, source_dir)
-    lo, n = bin_scalars(us, "temperature")
-    rows = us.select(equal_width_bin("temperature", lo, n, WIDTH).alias("bin"))
-    counts = count_by(rows.where(F.col("bin").isNotNull()), "bin")
-    grid = counts.sparkSession.range(1).select(F.explode(_bins(n)).alias("bin"))
+    hist = temperature_histogram(spark, source_dir)
+    lo, n = bin_scalars(hist, "temperature")
+    binned = hist.select(equal_width_bin("temperature", lo, n, WIDTH).alias("bin"), COUNT)
+    counts = binned.where(F.col("bin").isNotNull()).groupBy("bin").agg(F.sum(COUNT).alias(COUNT))
+    grid = hist.sparkSession.range(1).select(F.explode(_bins(n)).alias("bin"))
     filled = fill_grid(counts, grid, ["bin"])
     return filled.orderBy(F.desc(COUNT), "bin").limit(k).select(
         equal_width_label("bin", lo, WIDTH).alias("temp_range"), COUNT
@@ -101,21 +116,23 @@ def top_temp_bins(spark: SparkSession, source_dir: str, k: int = 20) -> DataFram
 def wind_bins(spark: SparkSession, source_dir: str, width: float = WIDTH) -> DataFrame:
     """Crash counts in ``width`` bins of wind chill and of wind speed, each cut from its own range.
 
-    Both measures are binned in one scan; their extents come from one aggregate of two rows.
+    One scan builds a histogram of exact values per measure; extents (one row per measure) and
+    bins are computed from it.
     """
     us = us_table(spark, source_dir)
     measures = ["wind_chill", "wind_speed"]
     long = us.select(
         F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v"))
                            for m in measures]))
-    )
-    ext = long.groupBy("measure").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).select(
+    ).where(F.col("v").isNotNull())
+    hist = materialize(count_by(long, "measure", "v"))
+    ext = hist.groupBy("measure").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).select(
         "measure", "lo", F.ceil((F.col("hi") - F.col("lo")) / F.lit(width)).alias("n")
     )
-    binned = long.join(F.broadcast(ext), "measure").select(
-        "measure", "lo", equal_width_bin("v", "lo", "n", width).alias("bin")
+    binned = hist.join(F.broadcast(ext), "measure").select(
+        "measure", "lo", equal_width_bin("v", "lo", "n", width).alias("bin"), COUNT
     ).where(F.col("bin").isNotNull())
-    counts = binned.groupBy("measure", "lo", "bin").agg(F.count(F.lit(1)).alias(COUNT))
+    counts = binned.groupBy("measure", "lo", "bin").agg(F.sum(COUNT).alias(COUNT))
     return counts.select(
         "measure", equal_width_label("bin", "lo", width).alias("value_range"), COUNT
     )
