@@ -22,8 +22,12 @@ STORED_COLUMNS = [f.name for f in STORED_SCHEMA.fields]
 
 
 def _writer(df: DataFrame, compression: str):
+    # REBALANCE clusters rows by year before the write, so each year's rows go to few tasks and
+    # files, while adaptive execution splits an oversized year (a hot year holding a third of the
+    # table) into several tasks and merges small ones.
     return (
         df.select(*STORED_COLUMNS)
+        .hint("rebalance", "year")
         .write.partitionBy("year")
         .option("compression", compression)
         .option("partitionOverwriteMode", "dynamic")
