@@ -163,7 +163,9 @@ def report_us(spark: SparkSession, source_dir: str, full: bool = False) -> DataF
             conditions[f"us_states_{r.replace('-', '').lower()}_snow"] = (
                 snowy_or_blizzard(w) & d.contains(r)
             )
-        aggs = [F.count(F.when(c, F.lit(1))).alias(name) for name, c in conditions.items()]
+        # Each condition becomes a boolean column of the projection and a conditional count.
+        cols.update({f"_{name}": cond for name, cond in conditions.items()})
+        aggs = [F.count(F.when(F.col(f"_{name}"), F.lit(1))).alias(name) for name in conditions]
     base = us.select(*[c.alias(n) for n, c in cols.items()])
     g = GroupedSections(base, sets, aggs)
 
