@@ -205,6 +205,11 @@ def report_us(spark: SparkSession, source_dir: str, full: bool = False) -> DataF
     return _union(parts).select("section", "grp", "item", "value", "rank")
 
 
+def report_us_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The US report with every ranking of the catalogue: :func:`report_us` with ``full=True``."""
+    return report_us(spark, source_dir, full=True)
+
+
 # ---- US, per year -------------------------------------------------------------------------------
 
 YEARLY_SECTIONS = [

@@ -4,6 +4,7 @@ from crashscope.plans import chicago, nyc, reports, storage, tables, us, us_tren
 
 QUERIES = {
     "report_us": reports.report_us,
+    "report_us_full": reports.report_us_full,
     "report_us_yearly": reports.report_us_yearly,
     "report_chicago": reports.report_chicago,
     "report_nyc": reports.report_nyc,
