@@ -23,7 +23,9 @@ def mentions_word(text, term: str) -> Column:
     """Case-insensitive whole-word match: no letter or digit directly before or after the term.
 
     ``ice`` matches ``Black ice`` and ``ice-covered`` but not ``Police``; NULL text gives NULL.
-    The text is lower-cased first, so the match does not depend on the regex engine's case folding.
+    The text is lower-cased first, so the match does not depend on the regex engine's case folding;
+    a plain substring test runs first, so the regular expression only sees texts holding the term.
     """
+    lowered = F.lower(col(text))
     pattern = r"(^|[^\p{L}\p{Nd}])" + re.escape(term.lower()) + r"([^\p{L}\p{Nd}]|$)"
-    return F.lower(col(text)).rlike(pattern)
+    return lowered.contains(term.lower()) & lowered.rlike(pattern)

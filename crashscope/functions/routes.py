@@ -35,15 +35,26 @@ def interstate_token(description) -> Column:
     )
 
 
+def _may_mention(d: Column) -> Column:
+    # Every route mention contains "I-" or "Interstate"; this substring test spares the regular
+    # expression on most descriptions.
+    return d.contains("I-") | d.contains("Interstate")
+
+
 def first_route(description) -> Column:
     """``I-<digits>`` of the first properly written route mention, else NULL."""
-    number = F.regexp_extract(col(description), ROUTE_MENTION, 2)
-    return F.when(number != "", F.concat(F.lit("I-"), number))
+    d = col(description)
+    number = F.regexp_extract(d, ROUTE_MENTION, 2)
+    return F.when(_may_mention(d) & (number != ""), F.concat(F.lit("I-"), number))
 
 
 def mentioned_routes(description) -> Column:
     """Array of the route numbers (digits only) of every properly written mention."""
-    return F.regexp_extract_all(col(description), F.lit(ROUTE_MENTION), 2)
+    d = col(description)
+    found = F.regexp_extract_all(d, F.lit(ROUTE_MENTION), 2)
+    return F.when(d.isNull(), F.lit(None)).when(_may_mention(d), found).otherwise(
+        F.array().cast("array<string>")
+    )
 
 
 def names_route(description, route: str) -> Column:

@@ -44,6 +44,24 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return reader.parquet(table_path(source_dir, table))
 
 
+def register_tables(spark: SparkSession, source_dir: str, tables=None) -> list:
+    """Expose the crash tables of a source folder to SQL as temporary views named after them.
+
+    The typed time columns are added, so ``spark.sql("SELECT year, count(*) FROM us_crashes
+    GROUP BY year")`` works directly. Returns the registered view names.
+    """
+    loaders = {
+        "us_crashes": lambda: with_start(read_table(spark, source_dir, "us_crashes")),
+        "us_crash_delivery": lambda: with_start(read_table(spark, source_dir, "us_crash_delivery")),
+        "chicago_crashes": lambda: with_chicago_time(read_table(spark, source_dir, "chicago_crashes")),
+        "nyc_crashes": lambda: with_nyc_time(read_table(spark, source_dir, "nyc_crashes")),
+    }
+    names = list(tables or loaders)
+    for name in names:
+        loaders[name]().createOrReplaceTempView(name)
+    return names
+
+
 def _read_csv(spark, path, schema, options):
     opts = {"header": "true", "mode": "PERMISSIVE", "quote": '"', "escape": '"'}
     opts.update({k: str(v) for k, v in options.items()})

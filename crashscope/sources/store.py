@@ -7,6 +7,8 @@ only when the job commits, so a year directory is either absent or complete and
 neither loses nor doubles rows. A year is never rewritten unless the caller asks for it.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType
@@ -19,6 +21,8 @@ STORED_SCHEMA = StructType(
     + [StructField("start_ts", TimestampNTZType(), True), StructField("year", IntegerType(), True)]
 )
 STORED_COLUMNS = [f.name for f in STORED_SCHEMA.fields]
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_YEAR_DIR = re.compile(r"/year=([^/]+)/[^/]+$")
 
 
 def _writer(df: DataFrame, compression: str):
@@ -55,14 +59,20 @@ def read_store(spark: SparkSession, root: str, years=None) -> DataFrame:
 def stored_years(spark: SparkSession, root: str) -> list:
     """The years present in the store (``None`` for the NULL-year partition); empty when absent.
 
-    Only the partition column is selected, so Spark answers it from file listing and row-group
-    metadata without decoding data columns. The result has one entry per stored year.
+    The years are read from the partition directories of the files Spark lists for the store, so
+    no job runs and no file is opened; the result has one entry per stored year.
     """
     try:
-        df = spark.read.schema(STORED_SCHEMA).parquet(root)
+        files = spark.read.schema(STORED_SCHEMA).parquet(root).inputFiles()
     except AnalysisException:
         return []
-    return [r["year"] for r in df.select("year").distinct().collect()]
+    years = set()
+    for path in files:
+        match = _YEAR_DIR.search(path)
+        if match:
+            value = match.group(1)
+            years.add(None if value == NULL_PARTITION else int(value))
+    return sorted(years, key=lambda y: (y is None, y))
 
 
 def missing_years_only(df: DataFrame, years: list) -> DataFrame:

@@ -110,3 +110,16 @@ def test_csv_round_trip_of_the_us_table(spark, scratch, sf0001):
     assert collections.Counter(map(tuple, back.collect())) == collections.Counter(
         map(tuple, table.collect())
     )
+
+
+def test_registered_views_answer_sql(spark, sf0001):
+    from crashscope.plans import us
+    from crashscope.sources import register_tables
+
+    assert register_tables(spark, sf0001) == [
+        "us_crashes", "us_crash_delivery", "chicago_crashes", "nyc_crashes"
+    ]
+    by_sql = spark.sql("SELECT year, count(*) AS crash_count FROM us_crashes GROUP BY year")
+    assert sorted(map(tuple, by_sql.collect()), key=str) == sorted(
+        map(tuple, us.year_ranking(spark, sf0001).collect()), key=str
+    )
