@@ -11,6 +11,7 @@ from crashscope.functions.binning import (
 )
 from crashscope.functions.dates import (
     MONTH_NAMES,
+    WEEKDAY_NAMES,
     clock_hour,
     month_name,
     month_name_of,
@@ -35,5 +36,5 @@ __all__ = [
     "first_route", "interstate_token", "mentioned_routes", "mentions_word", "month_name",
     "month_name_of", "names_route", "on_interstate", "parse_12h_timestamp", "parse_mdy_date",
     "parse_wall_clock", "snowy", "snowy_or_blizzard", "temp_band", "temp_band_order", "temp_range",
-    "temp_range_five_degree", "weekday_name", "year_text", "year_text_between",
+    "temp_range_five_degree", "WEEKDAY_NAMES", "weekday_name", "year_text", "year_text_between",
 ]

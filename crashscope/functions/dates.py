@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from crashscope.functions._cols import col
 
+# Full English weekday names in the order of Spark's dayofweek (1 = Sunday).
+WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+
 # Full English month names, January first.
 MONTH_NAMES = [
     "January", "February", "March", "April", "May", "June",
@@ -72,17 +75,23 @@ def year_text_between(text, first: str, last: str) -> Column:
     return y.isNotNull() & (y >= F.lit(first)) & (y <= F.lit(last))
 
 
+def _names(values) -> Column:
+    return F.array(*[F.lit(v) for v in values])
+
+
 def weekday_name(ts) -> Column:
-    """Full English weekday name (``Monday`` ... ``Sunday``) of a date or timestamp."""
-    return F.date_format(col(ts), "EEEE")
+    """Full English weekday name (``Monday`` ... ``Sunday``) of a date or wall-clock timestamp.
+
+    Looked up from the calendar date, so no session time zone is involved.
+    """
+    return F.get(_names(WEEKDAY_NAMES), F.dayofweek(F.to_date(col(ts))) - 1)
 
 
 def month_name(ts) -> Column:
-    """Full English month name of a date or timestamp."""
-    return F.date_format(col(ts), "MMMM")
+    """Full English month name of a date or wall-clock timestamp."""
+    return F.get(_names(MONTH_NAMES), F.month(col(ts)) - 1)
 
 
 def month_name_of(month_number, unknown: str = "Unknown") -> Column:
     """Full English name of a month number 1-12; any other value gives ``unknown``."""
-    names = F.array(*[F.lit(n) for n in MONTH_NAMES])
-    return F.coalesce(F.get(names, col(month_number) - 1), F.lit(unknown))
+    return F.coalesce(F.get(_names(MONTH_NAMES), col(month_number) - 1), F.lit(unknown))

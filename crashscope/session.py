@@ -28,11 +28,13 @@ def build_session(master: str = "local[*]", app_name: str = "crashscope", **conf
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; a local session without one gets a temporary one."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        spark.sparkContext.setCheckpointDir(root)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     master = spark.conf.get("spark.master", "local")
     if not master.startswith("local"):
         raise RuntimeError(
