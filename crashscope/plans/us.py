@@ -41,6 +41,13 @@ WIND_SIDES = [
 ]
 
 
+# Road features recorded near each crash (boolean columns of the US export).
+ROAD_FEATURES = [
+    "amenity", "bump", "crossing", "give_way", "junction", "no_exit", "railway", "roundabout",
+    "station", "stop", "traffic_calming", "traffic_signal", "turning_loop",
+]
+
+
 def us_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "us_crashes")
 
@@ -297,3 +304,20 @@ def peak_day_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     rows = states.unionByName(weather)
     return rows.join(F.broadcast(peak), rows["day"] == peak["_peak"], "left_semi")
+
+
+def road_feature_counts(spark: SparkSession, source_dir: str, features=ROAD_FEATURES):
+    """For each road feature, the crashes that happened near one and their share of all crashes.
+
+    One aggregate of conditional counts over the boolean columns (a single scan of narrow
+    columns), unpivoted to one row per feature; NULL flags count as absent.
+    """
+    us = us_table(spark, source_dir)
+    totals = us.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(F.when(F.col(f), F.lit(1))).alias(f) for f in features],
+    )
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias(COUNT)) for f in features])
+    return totals.select(F.inline(pairs), "_rows").select(
+        "feature", COUNT, (F.col(COUNT) / F.col("_rows")).alias("share")
+    )

@@ -83,3 +83,28 @@ def test_refresh_replaces_delivered_ids_and_is_idempotent(spark, scratch, sf001)
     assert once == expected
     store.refresh_years(spark, later, root, f"{scratch}/staging2")
     assert _bag(store.read_store(spark, root)) == once
+
+
+def test_refresh_leaves_untouched_years_files_alone(spark, scratch, sf001):
+    import os
+
+    root = f"{scratch}/store"
+    main = load_us(spark, sf001)
+    store.write_by_year(main, root)
+
+    def year_files():
+        out = {}
+        for d, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".parquet"):
+                    path = os.path.join(d, f)
+                    out[path] = os.stat(path).st_mtime_ns
+        return out
+
+    before = year_files()
+    new_only = load_us(spark, sf001, "us_crash_delivery").where(F.col("year") == 2023)
+    store.refresh_years(spark, new_only, root, f"{scratch}/staging")
+    after = year_files()
+    untouched = {p: t for p, t in before.items() if "/year=2023/" not in p}
+    assert untouched and all(after.get(p) == t for p, t in untouched.items())
+    assert any("/year=2023/" in p for p in after)
