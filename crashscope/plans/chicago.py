@@ -124,3 +124,46 @@ def by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return count_by(rows, "month").select(
         "month", month_name_of("month").alias("month_name"), COUNT
     ).orderBy("month")
+
+
+def by_attribute(spark: SparkSession, source_dir: str, attribute: str, k: int | None = None):
+    """Crash count per non-null value of one attribute, busiest first; top ``k`` when given."""
+    counts = count_by(chicago_table(spark, source_dir), attribute, drop_nulls=[attribute])
+    if k is not None:
+        return top_counts(counts, k, [attribute])
+    return counts.orderBy(F.desc(COUNT), attribute)
+
+
+def by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crash count per weather condition, all years."""
+    return by_attribute(spark, source_dir, "weather_condition")
+
+
+def by_crash_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crash count per crash type, all years."""
+    return by_attribute(spark, source_dir, "crash_type")
+
+
+def by_road_defect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crash count per road defect, all years."""
+    return by_attribute(spark, source_dir, "road_defect")
+
+
+def by_injury(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crash count per most severe injury, all years."""
+    return by_attribute(spark, source_dir, "most_severe_injury")
+
+
+def by_cause(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crash count per primary contributory cause, all years."""
+    return by_attribute(spark, source_dir, "prim_contributory_cause")
+
+
+def top_surfaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most frequent road-surface conditions."""
+    return by_attribute(spark, source_dir, "roadway_surface_cond", k=10)
+
+
+def top_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most frequent primary contributory causes."""
+    return by_attribute(spark, source_dir, "prim_contributory_cause", k=10)

@@ -137,3 +137,18 @@ def by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return count_by(rows, "month").select(
         "month", month_name_of("month").alias("month_name"), COUNT
     ).orderBy("month")
+
+
+def _top_of(spark: SparkSession, source_dir: str, attribute: str, k: int = 10) -> DataFrame:
+    counts = count_by(nyc_table(spark, source_dir), attribute, drop_nulls=[attribute])
+    return top_counts(counts, k, [attribute])
+
+
+def top_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most frequent first-vehicle contributing factors, as written, all years."""
+    return _top_of(spark, source_dir, "contributing_factor_vehicle_1")
+
+
+def top_vehicle_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most frequent first vehicle types, case kept, all years."""
+    return _top_of(spark, source_dir, "vehicle_type_code_1")

@@ -321,3 +321,94 @@ def road_feature_counts(spark: SparkSession, source_dir: str, features=ROAD_FEAT
     return totals.select(F.inline(pairs), "_rows").select(
         "feature", COUNT, (F.col(COUNT) / F.col("_rows")).alias("share")
     )
+
+
+# ---- single-filter state rankings --------------------------------------------------------------
+
+
+def top_states_where(spark: SparkSession, source_dir: str, condition, k: int) -> DataFrame:
+    """The ``k`` states with the most crashes among rows meeting ``condition``."""
+    rows = us_table(spark, source_dir).where(condition)
+    return finish_top(count_by(rows, "state"), "state", k)
+
+
+def _weather(w):
+    return F.col("weather_condition") == w
+
+
+def _on(route):
+    return F.col("description").contains(route)
+
+
+def _snowy_on(route):
+    return snowy_or_blizzard("weather_condition") & F.col("description").contains(route)
+
+
+def states_heavy_rain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten states with the most crashes in weather exactly 'Heavy Rain'."""
+    return top_states_where(spark, source_dir, _weather("Heavy Rain"), 10)
+
+
+def states_snow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten states with the most crashes in weather containing 'Snow'."""
+    return top_states_where(spark, source_dir, snowy("weather_condition"), 10)
+
+
+def states_mostly_cloudy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten states with the most crashes in weather exactly 'Mostly Cloudy'."""
+    return top_states_where(spark, source_dir, _weather("Mostly Cloudy"), 10)
+
+
+def states_fair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten states with the most crashes in weather exactly 'Fair'."""
+    return top_states_where(spark, source_dir, _weather("Fair"), 10)
+
+
+def states_i95(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five states with the most crashes whose description contains 'I-95'."""
+    return top_states_where(spark, source_dir, _on("I-95"), 5)
+
+
+def states_i10(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five states with the most crashes whose description contains 'I-10' (I-105 too)."""
+    return top_states_where(spark, source_dir, _on("I-10"), 5)
+
+
+def states_i5(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five states with the most crashes whose description contains 'I-5' (I-55, I-405 too)."""
+    return top_states_where(spark, source_dir, _on("I-5"), 5)
+
+
+def states_i75(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five states with the most crashes whose description contains 'I-75'."""
+    return top_states_where(spark, source_dir, _on("I-75"), 5)
+
+
+def states_i80(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five states with the most crashes whose description contains 'I-80'."""
+    return top_states_where(spark, source_dir, _on("I-80"), 5)
+
+
+def states_i90_snow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five states with the most snowy or blizzard crashes whose description contains 'I-90'."""
+    return top_states_where(spark, source_dir, _snowy_on("I-90"), 5)
+
+
+def states_i94_snow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five states with the most snowy or blizzard crashes whose description contains 'I-94'."""
+    return top_states_where(spark, source_dir, _snowy_on("I-94"), 5)
+
+
+def states_i80_snow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five states with the most snowy or blizzard crashes whose description contains 'I-80'."""
+    return top_states_where(spark, source_dir, _snowy_on("I-80"), 5)
+
+
+def states_i35_snow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five states with the most snowy or blizzard crashes whose description contains 'I-35'."""
+    return top_states_where(spark, source_dir, _snowy_on("I-35"), 5)
+
+
+def states_i70_snow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five states with the most snowy or blizzard crashes whose description contains 'I-70'."""
+    return top_states_where(spark, source_dir, _snowy_on("I-70"), 5)

@@ -246,3 +246,39 @@ def ca_top_descriptions(spark: SparkSession, source_dir: str, state: str = "CA",
     )
     counts = count_by(rows, "year", "description")
     return top_counts(counts, k, ["description"], per=["year"]).select("year", "description", COUNT)
+
+
+def state_trend_in(spark: SparkSession, source_dir: str, condition: str, k: int = 15) -> DataFrame:
+    """Yearly counts of the ``k`` states with the most crashes in one exact weather condition."""
+    rows = dated(spark, source_dir).where(F.col("weather_condition") == condition)
+    return keep_top_keys(count_by(rows, "year", "state"), "state", k)
+
+
+def state_trend_heavy_rain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly counts of the fifteen states with the most crashes in 'Heavy Rain'."""
+    return state_trend_in(spark, source_dir, "Heavy Rain")
+
+
+def state_trend_light_snow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly counts of the fifteen states with the most crashes in 'Light Snow'."""
+    return state_trend_in(spark, source_dir, "Light Snow")
+
+
+def state_trend_snow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly counts of the fifteen states with the most crashes in exactly 'Snow'."""
+    return state_trend_in(spark, source_dir, "Snow")
+
+
+def state_trend_mostly_cloudy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly counts of the fifteen states with the most crashes in 'Mostly Cloudy'."""
+    return state_trend_in(spark, source_dir, "Mostly Cloudy")
+
+
+def co_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten exact start coordinates with the most crashes per year in Colorado."""
+    return coordinate_hotspots(spark, source_dir, states=("CO",)).drop("state")
+
+
+def ca_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten exact start coordinates with the most crashes per year in California."""
+    return coordinate_hotspots(spark, source_dir, states=("CA",)).drop("state")

@@ -99,3 +99,22 @@ def states_on_route(spark: SparkSession, source_dir: str, route: str = "I-95", k
     us = with_year(spark, source_dir).where(F.col("description").contains(F.lit(route)))
     counts = count_by(us, "year", "state")
     return counts.orderBy(F.asc_nulls_first("year"), F.desc(COUNT), F.asc_nulls_first("state")).limit(k)
+
+
+def _states_by_year_where(spark, source_dir, condition) -> DataFrame:
+    return _by_year(with_year(spark, source_dir).where(condition), "state")
+
+
+def states_heavy_rain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crash count per (year, state) in weather exactly 'Heavy Rain'."""
+    return _states_by_year_where(spark, source_dir, F.col("weather_condition") == "Heavy Rain")
+
+
+def states_snow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crash count per (year, state) in weather containing 'Snow'."""
+    return _states_by_year_where(spark, source_dir, snowy("weather_condition"))
+
+
+def states_mostly_cloudy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crash count per (year, state) in weather exactly 'Mostly Cloudy'."""
+    return _states_by_year_where(spark, source_dir, F.col("weather_condition") == "Mostly Cloudy")

@@ -92,6 +92,41 @@ QUERIES = {
     "nyc_by_weekday_parsed": nyc.by_weekday_parsed,
     "nyc_by_hour_parsed": nyc.by_hour_parsed,
     "nyc_by_month": nyc.by_month,
+    "us_states_heavy_rain": us.states_heavy_rain,
+    "us_states_snow": us.states_snow,
+    "us_states_mostly_cloudy": us.states_mostly_cloudy,
+    "us_states_fair": us.states_fair,
+    "us_states_i95": us.states_i95,
+    "us_states_i10": us.states_i10,
+    "us_states_i5": us.states_i5,
+    "us_states_i75": us.states_i75,
+    "us_states_i80": us.states_i80,
+    "us_states_i90_snow": us.states_i90_snow,
+    "us_states_i94_snow": us.states_i94_snow,
+    "us_states_i80_snow": us.states_i80_snow,
+    "us_states_i35_snow": us.states_i35_snow,
+    "us_states_i70_snow": us.states_i70_snow,
+    "yearly_top_states_per_severity": us.top_states_per_severity,
+    "yearly_states_heavy_rain": us_yearly.states_heavy_rain,
+    "yearly_states_snow": us_yearly.states_snow,
+    "yearly_states_mostly_cloudy": us_yearly.states_mostly_cloudy,
+    "yearly_states_fair": us.states_fair,
+    "yearly_co_wind": us.co_wind,
+    "us_state_trend_heavy_rain": us_trends.state_trend_heavy_rain,
+    "us_state_trend_light_snow": us_trends.state_trend_light_snow,
+    "us_state_trend_snow": us_trends.state_trend_snow,
+    "us_state_trend_mostly_cloudy": us_trends.state_trend_mostly_cloudy,
+    "us_co_hotspots": us_trends.co_hotspots,
+    "us_ca_hotspots": us_trends.ca_hotspots,
+    "chicago_by_weather": chicago.by_weather,
+    "chicago_by_crash_type": chicago.by_crash_type,
+    "chicago_by_road_defect": chicago.by_road_defect,
+    "chicago_by_injury": chicago.by_injury,
+    "chicago_by_cause": chicago.by_cause,
+    "chicago_top_surfaces": chicago.top_surfaces,
+    "chicago_top_causes": chicago.top_causes,
+    "nyc_top_factors": nyc.top_factors,
+    "nyc_top_vehicle_types": nyc.top_vehicle_types,
     "column_profile": tables.column_profile,
     "us_combined_batches": tables.combined_batches,
     "sample_per_year": tables.sample_per_year,
