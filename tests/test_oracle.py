@@ -20,4 +20,6 @@ def test_every_sql_names_a_query():
 @pytest.mark.parametrize("name", sorted(n for n in SQL if n in QUERIES))
 def test_query_matches_sql(spark, name, scale):
     source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(source):
+        pytest.skip(f"no {scale} tables")
     assert compare(QUERIES[name](spark, source), SQL[name], source) == []
