@@ -277,25 +277,25 @@ def street_hotspots(spark: SparkSession, source_dir: str, k: int = 20) -> DataFr
     return top_counts(counts, k, ["state", "street"])
 
 
-def peak_day_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar day with the most crashes, broken down by state and by California's weather.
+def _day_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts per day, per (day, state) and per (day, California weather), from one scan.
 
-    One grouping-sets aggregate yields the per-day totals and the per-day breakdowns from a single
-    scan (materialized, one row per day and state or condition); the peak day (one row) then
-    selects its breakdown rows.
+    One row per day and state or condition whatever the table size; materialized because the
+    totals and the breakdowns are both read from it.
     """
     us = us_table(spark, source_dir).select(
         F.to_date(parse_wall_clock("start_time")).alias("day"),
         "state",
         F.when((F.col("state") == "CA"), F.col("weather_condition")).alias("ca_weather"),
     ).where(F.col("day").isNotNull())
-    agg = materialize(
+    return materialize(
         us.groupingSets([["day"], ["day", "state"], ["day", "ca_weather"]], "day", "state",
                         "ca_weather").agg(F.count(F.lit(1)).alias(COUNT), F.grouping_id().alias("_g"))
     )
+
+
+def _peak_rows(agg: DataFrame, peaks: DataFrame) -> DataFrame:
     # grouping_id bits follow (day, state, ca_weather); a set bit means "not grouped".
-    totals = agg.where(F.col("_g") == 3).select("day", COUNT)
-    peak = totals.orderBy(F.desc(COUNT), "day").limit(1).select(F.col("day").alias("_peak"))
     states = agg.where(F.col("_g") == 1).select(
         F.lit("states").alias("section"), "day", F.col("state").alias("item"), COUNT
     )
@@ -303,7 +303,31 @@ def peak_day_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit("ca_weather").alias("section"), "day", F.col("ca_weather").alias("item"), COUNT
     )
     rows = states.unionByName(weather)
-    return rows.join(F.broadcast(peak), rows["day"] == peak["_peak"], "left_semi")
+    return rows.join(F.broadcast(peaks), rows["day"] == peaks["_peak"], "left_semi")
+
+
+def peak_day_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar day with the most crashes, broken down by state and by California's weather.
+
+    The peak (one row, earliest day on ties) selects its breakdown rows with a broadcast semi-join.
+    """
+    agg = _day_breakdowns(spark, source_dir)
+    totals = agg.where(F.col("_g") == 3).select("day", COUNT)
+    peak = totals.orderBy(F.desc(COUNT), "day").limit(1).select(F.col("day").alias("_peak"))
+    return _peak_rows(agg, peak)
+
+
+def yearly_peak_day_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The busiest day of every year, broken down by state and by California's weather.
+
+    Peaks are one row per year (earliest day on ties), chosen by a per-year row number over the
+    daily totals and joined back as a broadcast semi-join.
+    """
+    agg = _day_breakdowns(spark, source_dir)
+    totals = agg.where(F.col("_g") == 3).select("day", F.year("day").alias("year"), COUNT)
+    peaks = top_counts(totals, 1, ["day"], per=["year"], order=[F.desc(COUNT), F.asc("day")])
+    rows = _peak_rows(agg, peaks.select(F.col("day").alias("_peak")))
+    return rows.select(F.year("day").alias("year"), "section", "day", "item", COUNT)
 
 
 def road_feature_counts(spark: SparkSession, source_dir: str, features=ROAD_FEATURES):

@@ -66,6 +66,7 @@ QUERIES = {
     "us_street_hotspots": us.street_hotspots,
     "us_states_by_wind_side": us.states_by_wind_side,
     "us_peak_day_profile": us.peak_day_profile,
+    "yearly_peak_day_profile": us.yearly_peak_day_profile,
     "us_states_by_hazard_mention": us.states_by_hazard_mention,
     "us_road_feature_counts": us.road_feature_counts,
     "chicago_by_year": chicago.by_year,
