@@ -28,21 +28,27 @@ def build_session(master: str = "local[*]", app_name: str = "crashscope", **conf
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; a local session without one gets a temporary one."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect exposes no SparkContext: the server's configured folder is used as is.
+        context = None
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        spark.sparkContext.setCheckpointDir(root)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
+        if context is not None:
+            context.setCheckpointDir(root)
+            return context.getCheckpointDir().rstrip("/")
+        return root.rstrip("/")
     master = spark.conf.get("spark.master", "local")
-    if not master.startswith("local"):
+    if context is None or not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at shared storage for stores and checkpoints"
         )
     root = tempfile.mkdtemp(prefix="crashscope-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

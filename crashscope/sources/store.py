@@ -28,10 +28,13 @@ _YEAR_DIR = re.compile(r"/year=([^/]+)/[^/]+$")
 def _writer(df: DataFrame, compression: str):
     # REBALANCE clusters rows by year before the write, so each year's rows go to few tasks and
     # files, while adaptive execution splits an oversized year (a hot year holding a third of the
-    # table) into several tasks and merges small ones.
+    # table) into several tasks and merges small ones. Sorting each task's rows by state (a local
+    # sort, no shuffle) gives row groups narrow state ranges, so filters such as state = 'CO' skip
+    # most row groups through Parquet statistics.
     return (
         df.select(*STORED_COLUMNS)
         .hint("rebalance", "year")
+        .sortWithinPartitions("year", "state")
         .write.partitionBy("year")
         .option("compression", compression)
         .option("partitionOverwriteMode", "dynamic")
