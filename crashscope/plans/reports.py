@@ -121,7 +121,11 @@ def report_us(spark: SparkSession, source_dir: str, full: bool = False) -> DataF
 
     ``full=True`` adds the weather, Colorado and interstate rankings in the same single scan.
     """
-    us = us_table(spark, source_dir)
+    return us_report(us_table(spark, source_dir), full=full)
+
+
+def us_report(us: DataFrame, full: bool = False) -> DataFrame:
+    """:func:`report_us` over any DataFrame of the US layout (Parquet table or CSV delivery)."""
     start = parse_wall_clock("start_time")
     cols = {
         "severity": F.col("severity"),
@@ -226,8 +230,14 @@ def report_us_yearly(spark: SparkSession, source_dir: str, root: str | None = No
     the store. Every section groups by year in the same aggregate, so each limit applies per year
     and the number of queries does not grow with the number of years.
     """
+    return us_yearly_report(load_us(spark, source_dir), root)
+
+
+def us_yearly_report(loaded: DataFrame, root: str | None = None) -> DataFrame:
+    """:func:`report_us_yearly` over a loaded US DataFrame (with ``start_ts`` and ``year``)."""
+    spark = loaded.sparkSession
     root = root or fresh_dir(spark, "us-store")
-    store.append_missing_years(spark, load_us(spark, source_dir), root)
+    store.append_missing_years(spark, loaded, root)
     stored = store.read_store(spark, root)
     w = F.col("weather_condition")
     base = stored.select(
@@ -277,7 +287,11 @@ def report_us_yearly(spark: SparkSession, source_dir: str, root: str | None = No
 
 def report_chicago(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shape, year, weekday-number, hour and attribute breakdowns, as ``(section, grp, item, value)``."""
-    c = chi.chicago_table(spark, source_dir)
+    return chicago_report(chi.chicago_table(spark, source_dir))
+
+
+def chicago_report(c: DataFrame) -> DataFrame:
+    """:func:`report_chicago` over any DataFrame of the Chicago layout."""
     cols = {
         "in_range": chi.in_text_range(),
         "year_text": year_text("crash_date"),
@@ -314,7 +328,11 @@ def report_chicago(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_nyc(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shape plus year, weekday, hour, pedestrian, borough and vehicle results for text years
     2016-2023, as ``(section, item, value)``."""
-    n = nyc.nyc_table(spark, source_dir)
+    return nyc_report(nyc.nyc_table(spark, source_dir))
+
+
+def nyc_report(n: DataFrame) -> DataFrame:
+    """:func:`report_nyc` over any DataFrame of the NYC layout."""
     cols = {
         "in_range": nyc.in_text_range(),
         "year_text": year_text("crash_date"),

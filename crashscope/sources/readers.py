@@ -62,6 +62,16 @@ def register_tables(spark: SparkSession, source_dir: str, tables=None) -> list:
     return names
 
 
+def write_table(df: DataFrame, source_dir: str, table: str, compression: str = "snappy") -> str:
+    """Write a table into a source folder as ``<table>.parquet`` (replacing it); returns the path.
+
+    Converting a CSV delivery once lets every later query read only the columns it needs.
+    """
+    path = table_path(source_dir, table)
+    df.write.mode("overwrite").option("compression", compression).parquet(path)
+    return path
+
+
 def _read_csv(spark, path, schema, options):
     opts = {"header": "true", "mode": "PERMISSIVE", "quote": '"', "escape": '"'}
     opts.update({k: str(v) for k, v in options.items()})
