@@ -2,9 +2,9 @@
 
 A report declares the key of every section as a column of one projection and aggregates all
 sections at once with ``GROUPING SETS``: one scan, one partial aggregation per input partition and
-one shuffle of partial counts. Each section is then cut from the aggregate by its grouping id and
-finished by the same function as the standalone query, so a section always equals that query. The
-aggregate appears once per section in the plan; Spark reuses its exchange instead of rescanning.
+one shuffle of partial counts. The aggregate -- one row per key of every section -- is
+checkpointed once; each section is then cut from it by its grouping id and finished by the same
+function as the standalone query, so a section always equals that query.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from crashscope.functions.dates import (
 from crashscope.functions.predicates import snowy, snowy_or_blizzard
 from crashscope.functions.routes import interstate_token
 from crashscope.operators.counting import COUNT
+from crashscope.operators.lineage import materialize
 from crashscope.plans import chicago as chi
 from crashscope.plans import nyc
 from crashscope.plans.us import (
@@ -32,7 +33,7 @@ from crashscope.plans.us import (
     finish_top_states_per_severity,
     us_table,
 )
-from crashscope.session import checkpoint_root, fresh_dir
+from crashscope.session import fresh_dir
 from crashscope.sources import store
 from crashscope.sources.readers import load_us
 
@@ -59,8 +60,7 @@ class GroupedSections:
         self.agg = base.groupingSets(list(sets.values()), *self.columns).agg(
             F.count(F.lit(1)).alias(COUNT), *aggs, F.grouping_id().alias("_gid")
         )
-        checkpoint_root(base.sparkSession)
-        self.agg = self.agg.checkpoint(eager=True)
+        self.agg = materialize(self.agg)
 
     def gid(self, name: str) -> int:
         grouped = set(self.sets[name])
