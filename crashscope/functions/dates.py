@@ -41,8 +41,10 @@ def parse_12h_timestamp(text) -> Column:
     """
     c = col(text)
 
+    # try_cast: the casts only see digits once the layout matched, and stay NULL-safe even if an
+    # optimizer evaluates them before the layout check.
     def part(pos, length):
-        return F.substring(c, pos, length).cast("int")
+        return F.substring(c, pos, length).try_cast("int")
 
     hour = part(12, 2) % 12 + F.when(F.substring(c, 21, 2) == "PM", F.lit(12)).otherwise(F.lit(0))
     ts = F.try_make_timestamp_ntz(
@@ -60,7 +62,7 @@ def parse_mdy_date(text) -> Column:
 def clock_hour(text) -> Column:
     """Hour (0-23) of ``H:mm`` or ``H:mm:ss`` text, else NULL (``25:10`` gives NULL)."""
     c = col(text)
-    hour = F.substring_index(c, ":", 1).cast("int")
+    hour = F.substring_index(c, ":", 1).try_cast("int")
     return F.when(c.rlike(_CLOCK) & (hour <= 23), hour)
 
 
