@@ -76,7 +76,10 @@ def _text(c) -> Column:
     return c.cast("string")
 
 
-def _shape_rows(total: DataFrame, columns: int, with_grp: bool = True) -> DataFrame:
+def _shape_rows(all_rows: DataFrame, columns: int, with_grp: bool = True) -> DataFrame:
+    # A global aggregate always yields one row, also when the grouping set of an empty table is
+    # absent, so an empty source still reports 0 rows.
+    total = all_rows.agg(F.coalesce(F.sum(COUNT), F.lit(0)).cast("bigint").alias(COUNT))
     parts = F.array(
         F.struct(F.lit("rows").alias("item"), F.col(COUNT).alias("value")),
         F.struct(F.lit("columns").alias("item"), F.lit(columns).cast("bigint").alias("value")),

@@ -334,7 +334,8 @@ def road_feature_counts(spark: SparkSession, source_dir: str, features=ROAD_FEAT
     """For each road feature, the crashes that happened near one and their share of all crashes.
 
     One aggregate of conditional counts over the boolean columns (a single scan of narrow
-    columns), unpivoted to one row per feature; NULL flags count as absent.
+    columns), unpivoted to one row per feature; NULL flags count as absent. The share is NULL for
+    an empty table.
     """
     us = us_table(spark, source_dir)
     totals = us.agg(
@@ -343,7 +344,7 @@ def road_feature_counts(spark: SparkSession, source_dir: str, features=ROAD_FEAT
     )
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias(COUNT)) for f in features])
     return totals.select(F.inline(pairs), "_rows").select(
-        "feature", COUNT, (F.col(COUNT) / F.col("_rows")).alias("share")
+        "feature", COUNT, F.try_divide(F.col(COUNT), F.col("_rows")).alias("share")
     )
 
 
