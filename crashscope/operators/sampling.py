@@ -8,18 +8,30 @@ def sample_per_group(df: DataFrame, group: str, k: int, seed: int = 0, cap: int
     """At most ``k`` rows of every group (a short group comes back whole), chosen by a seeded hash.
 
     Each row's sort key is a hash of the seed and all its values, with the values themselves as the
-    tie-break, so the same seed picks the same rows however the input is split or ordered. The
-    row-number filter is planned as a partial per-group limit before the shuffle, so even a group
-    holding a third of the table ships only ``k`` rows per input partition.
+    tie-break, so the same seed picks the same rows however the input is split or ordered.
+
+    The selection is an exact two-level top-k. The first level keeps ``k`` rows per group within
+    each input partition (a partial limit runs before its shuffle, and the (group, partition)
+    pairs spread over all shuffle partitions); the second keeps ``k`` per group. A group holding a
+    third of the table therefore never sends more than (shuffle partitions x ``k``) rows to its
+    final task, however many input splits the table has.
     """
     cols = df.columns
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    order = [key] + [F.asc_nulls_first(c) for c in cols]
-    w = Window.partitionBy(group).orderBy(*order)
-    picked = df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n")
+    order = [F.col("_key")] + [F.asc_nulls_first(c) for c in cols]
+    keyed = df.withColumn("_key", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
+    keyed = keyed.withColumn("_split", F.spark_partition_id())
+    per_split = Window.partitionBy(group, "_split").orderBy(*order)
+    level1 = keyed.withColumn("_n", F.row_number().over(per_split)).where(F.col("_n") <= k)
+    per_group = Window.partitionBy(group).orderBy(*order)
+    picked = (
+        level1.drop("_n", "_split")
+        .withColumn("_n", F.row_number().over(per_group))
+        .where(F.col("_n") <= k)
+        .drop("_n")
+    )
     if cap is not None:
         picked = picked.orderBy(F.asc_nulls_first(group), *order).limit(cap)
-    return picked
+    return picked.drop("_key")
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
