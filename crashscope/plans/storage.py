@@ -39,5 +39,5 @@ def refresh_stored_years(spark: SparkSession, source_dir: str, root: str | None
     root = root or fresh_dir(spark, "us-store")
     store.write_by_year(load_us(spark, source_dir), root)
     delivery = load_us(spark, source_dir, "us_crash_delivery")
-    store.refresh_years(spark, delivery, root, fresh_dir(spark, "us-refresh-staging"))
+    store.refresh_years(spark, delivery, root)
     return store.read_store(spark, root)

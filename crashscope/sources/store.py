@@ -99,15 +99,17 @@ def append_missing_years(spark: SparkSession, df: DataFrame, root: str,
     return before
 
 
-def refresh_years(spark: SparkSession, delivery: DataFrame, root: str, staging: str,
+def refresh_years(spark: SparkSession, delivery: DataFrame, root: str, staging: str | None = None,
                   compression: str = "gzip") -> None:
     """Replace stored rows by a delivery of corrected and new crashes.
 
     Exact repeats in the delivery collapse to one row; every stored row whose id is delivered is
     removed; all other stored rows stay. Only the years that the delivery touches -- its own years
-    and those holding replaced ids -- are rewritten. The new contents of those years are first
-    written to ``staging`` (a fresh folder), which cuts the plan's dependence on the partitions
-    about to be replaced; rerunning gives the same contents.
+    and those holding replaced ids -- are rewritten, each once: dynamic partition overwrite writes
+    the new files aside and swaps a year in only at job commit, after every task has finished
+    reading the old files, so a failed job leaves the store as it was and a rerun gives the same
+    contents. ``staging`` (a fresh folder) optionally writes the new years there first, cutting the
+    lineage before the swap at the price of writing them twice.
     """
     delivered = delivery.select(*STORED_COLUMNS).dropDuplicates()
     ids = delivered.select("id").distinct()
@@ -116,5 +118,8 @@ def refresh_years(spark: SparkSession, delivery: DataFrame, root: str, staging:
     touched = delivered.select("year").union(replaced_years).distinct()
     kept = stored.join(F.broadcast(touched), stored["year"].eqNullSafe(touched["year"]), "left_semi")
     kept = kept.join(ids, "id", "left_anti")
-    _writer(kept.unionByName(delivered), compression).parquet(staging)
-    write_by_year(read_store(spark, staging), root, compression)
+    replacement = kept.unionByName(delivered)
+    if staging is not None:
+        _writer(replacement, compression).parquet(staging)
+        replacement = read_store(spark, staging)
+    write_by_year(replacement, root, compression)

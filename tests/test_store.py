@@ -81,7 +81,7 @@ def test_refresh_replaces_delivered_ids_and_is_idempotent(spark, scratch, sf001)
         {r: c for r, c in _bag(main).items() if r[0] not in delivered_ids}
     ) + collections.Counter(set(map(tuple, later.collect())))
     assert once == expected
-    store.refresh_years(spark, later, root, f"{scratch}/staging2")
+    store.refresh_years(spark, later, root)
     assert _bag(store.read_store(spark, root)) == once
 
 
@@ -103,8 +103,23 @@ def test_refresh_leaves_untouched_years_files_alone(spark, scratch, sf001):
 
     before = year_files()
     new_only = load_us(spark, sf001, "us_crash_delivery").where(F.col("year") == 2023)
-    store.refresh_years(spark, new_only, root, f"{scratch}/staging")
+    store.refresh_years(spark, new_only, root)
     after = year_files()
     untouched = {p: t for p, t in before.items() if "/year=2023/" not in p}
     assert untouched and all(after.get(p) == t for p, t in untouched.items())
     assert any("/year=2023/" in p for p in after)
+
+
+def test_failed_refresh_leaves_store_unchanged(spark, scratch, sf001):
+    root = f"{scratch}/store"
+    store.write_by_year(load_us(spark, sf001), root)
+    stored = _bag(store.read_store(spark, root))
+    later = load_us(spark, sf001, "us_crash_delivery")
+    victim = later.select("id").first()["id"]
+    # A delivery whose write fails part way, standing in for a job stopped mid-run.
+    failing = later.withColumn(
+        "source", F.when(F.col("id") == victim, F.raise_error(F.lit("stopped"))).otherwise(F.col("source"))
+    )
+    with pytest.raises(PySparkException):
+        store.refresh_years(spark, failing, root)
+    assert _bag(store.read_store(spark, root)) == stored
