@@ -3,6 +3,7 @@
 import collections
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -10,6 +11,11 @@ from crashscope.sources import load_us
 from crashscope.sources import store
 
 
+# A failed job surfaces as a converted Spark error, or as a raw Java error when several stages
+# fail at once.
+JOB_FAILURE = (PySparkException, Py4JJavaError)
+
+
 def _bag(df):
     return collections.Counter(map(tuple, df.collect()))
 
@@ -62,7 +68,7 @@ def test_failed_append_leaves_store_unchanged_and_rerun_completes(spark, scratch
     failing = later.withColumn(
         "source", F.when(F.col("id") == victim, F.raise_error(F.lit("stopped"))).otherwise(F.col("source"))
     )
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILURE):
         store.append_missing_years(spark, failing, root)
     assert _bag(store.read_store(spark, root)) == stored
     store.append_missing_years(spark, later, root)
@@ -120,6 +126,6 @@ def test_failed_refresh_leaves_store_unchanged(spark, scratch, sf001):
     failing = later.withColumn(
         "source", F.when(F.col("id") == victim, F.raise_error(F.lit("stopped"))).otherwise(F.col("source"))
     )
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILURE):
         store.refresh_years(spark, failing, root)
     assert _bag(store.read_store(spark, root)) == stored
