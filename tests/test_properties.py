@@ -1,10 +1,14 @@
 """Counting and ranking operators against a pure-Python brute force on random tables."""
 
 import collections
+import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
+from crashscope.functions.binning import equal_width_bin
 from crashscope.operators import count_by, keep_top_keys, rank_by_count, top_counts
 
 KEYS = st.one_of(st.none(), st.sampled_from(["CA", "CO", "TX", "ny", "NY", "WA "]))
@@ -55,3 +59,18 @@ def test_keep_top_keys(spark, rows, k):
     chosen = sorted(totals, key=lambda s: (-totals[s], _sort_key(s)))[:k]
     tally = collections.Counter(rows)
     assert got == collections.Counter({(y, s, c): 1 for (y, s), c in tally.items() if s in chosen})
+
+
+@SETTINGS
+@given(
+    values=st.lists(st.floats(min_value=-60, max_value=130, allow_nan=False, width=64), min_size=2,
+                    max_size=40),
+)
+def test_equal_width_bins_follow_their_edges(spark, values):
+    lo, hi = min(values), max(values)
+    n = math.ceil((hi - lo) / 5.0)
+    df = spark.createDataFrame([(v,) for v in values], "t double")
+    got = [r[0] for r in df.select(equal_width_bin("t", F.lit(lo), F.lit(n))).collect()]
+    for v, b in zip(values, got):
+        expected = next((i for i in range(1, n + 1) if lo + 5.0 * (i - 1) < v <= lo + 5.0 * i), None)
+        assert b == expected, (v, lo, n)
