@@ -29,20 +29,23 @@ def _similar(a: Column, b: Column, similarity: float, width: int) -> Column:
 def similar_lines(lines: DataFrame, similarity: float, width: int, bands: int, rows: int) -> DataFrame:
     """``(node, root)`` of the distinct lines that are similar to another, by links over any number of steps.
 
-    ``lines`` has the columns ``node`` (a line's digest) and ``line`` (its characters in UTF-16).
+    ``lines`` has the columns ``node`` (a line's digest) and ``line``.
     """
     draw = random.Random(0)
     lowest = [F.min(F.col("hash").bitwiseXOR(F.lit(draw.getrandbits(63)))).alias(f"m{i}") for i in range(bands * rows)]
-    hashes = lines.select("node", "line", F.explode(_starts(F.col("line"), width)).alias("start"))
+    wide = lines.select("node", F.encode("line", "UTF-16BE").alias("line"))
+    hashes = wide.select("node", "line", F.explode(_starts(F.col("line"), width)).alias("start"))
     signed = hashes.select("node", _shingle(F.col("line"), F.col("start"), width).alias("hash")).groupBy("node").agg(*lowest)
     keys = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * rows + i}" for i in range(rows)]) for b in range(bands)])
     keyed = kept(signed.select("node", F.explode(keys).alias("bucket")), "bands")
     shared = keyed.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = kept(keyed.join(shared, "bucket"), "buckets")
 
+    wanted = lines.join(buckets.select("node").distinct(), "node", "left_semi")
+    texts = kept(wanted.groupBy("node").agg(F.first("line").alias("line")), "texts")
+    texts = texts.select("node", F.encode("line", "UTF-16BE").alias("line"))
+
     def verified(pairs: DataFrame) -> DataFrame:
-        texts = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
-        texts = kept(texts.groupBy("node").agg(F.first("line").alias("line")), "texts")
         both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
         return both.where(_similar(F.col("line_a"), F.col("line_b"), similarity, width)).select("a", "b")
 
@@ -57,11 +60,11 @@ def similar_lines(lines: DataFrame, similarity: float, width: int, bands: int, r
 
 
 def unique_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8,
-                 width: int = 8, bands: int = 6, rows: int = 2) -> DataFrame:
+                 width: int = 12, bands: int = 6, rows: int = 2) -> DataFrame:
     """``(id_column, text, n_lines, n_removed)`` for every row of ``docs``.
 
     Lines are similar if the sets of their ``width``-character shingles have a Jaccard similarity of
-    ``similarity`` or more; case and outer white space don't count, and a shorter line is one shingle.
+    ``similarity`` or more; case and outer blanks don't count, and a shorter line is one shingle.
     Of the lines that links of similarity connect, over all documents, only the first stays: that of
     the smallest id, and within it the smallest line number. Blank lines always stay. Candidates are
     lines that agree on ``rows`` MinHash values in one of ``bands`` bands, which finds 998 in 1,000 pairs
@@ -73,7 +76,7 @@ def unique_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     split = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("number", "raw"))
     plain = split.select("id", "number", F.lower(F.trim("raw")).alias("plain")).where("plain != ''")
-    nodes = plain.select("id", "number", F.unhex(F.md5("plain")).alias("node"), F.encode("plain", "UTF-16BE").alias("line"))
+    nodes = plain.select("id", "number", F.unhex(F.md5("plain")).alias("node"), F.col("plain").alias("line"))
     groups = similar_lines(nodes.select("node", "line"), similarity, width, bands, rows)
     place = F.struct("id", "number")
     placed = kept(nodes.drop("line"), "places")

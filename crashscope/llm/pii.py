@@ -17,6 +17,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+#: What may be personal data that no exact pattern knows.
+UNSURE = re.compile(r"@|[0-9](?:\W{0,3}[0-9]){6}")
 #: Every kind needs a digit or an at sign.
 SIGN = re.compile(r"[0-9@]")
 WIDTH, STRIDE = 128, 64
@@ -79,14 +81,21 @@ def rewritten(kind: str, text: str, rng: np.random.Generator) -> str:
             f"00{digits[:-10]} {digits[-10:-7]} {digits[-7:]}"][rng.integers(3)]
 
 
+def _blanked(text: str) -> str:
+    for _, start, end in exact_spans(text):
+        text = text[:start] + "x" * (end - start) + text[end:]
+    return text
+
+
 def training_windows(texts: list[str], seed: int, copies: int = 6) -> tuple[np.ndarray, np.ndarray]:
     """Windows of character codes with tags (0 none, then ``KINDS``) from texts with exact spans.
 
-    Each text comes several times, with some of its spans rewritten and cut at different places.
+    Each text comes several times, with some of its spans rewritten and cut at different places. Texts
+    with more that may be personal data are left out, since it would count as none.
     """
     rng = np.random.default_rng(seed)
     windows, tags = [], []
-    for text in texts * copies:
+    for text in [text for text in texts if not UNSURE.search(_blanked(text))] * copies:
         out, marks, last = [], [], 0
         for kind, start, end in sorted(exact_spans(text), key=lambda s: s[1]):
             if start >= last:
@@ -109,7 +118,8 @@ def train(docs: DataFrame, text_column: str, sample: int, steps: int, seed: int)
     place = F.regexp_instr(text_column, F.lit("[0-9@]"))
     around = F.substring(F.col(text_column), F.greatest(F.lit(1), place - 60), F.lit(160))
     texts = sorted(row[0] for row in docs.where(F.col(text_column).rlike("[0-9@]")).select(around).limit(sample).collect())
-    return Tagger(len(KINDS) + 1, seed=seed).fit(*training_windows(texts, seed), steps, batch=48, seed=seed) if texts else None
+    windows, tags = training_windows(texts, seed)
+    return Tagger(len(KINDS) + 1, seed=seed).fit(windows, tags, steps, batch=48, seed=seed) if len(windows) else None
 
 
 def settled(spans: dict) -> list[tuple[str, int, int]]:
@@ -166,7 +176,7 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     documents, some of them rewritten, and so finds forms that no pattern lists. Such a span overlaps no
     exact one, and must hold what its kind requires, such as a valid card number.
 
-    A null or empty text has no spans. Without any digit or at sign in the table nothing is trained.
+    A null or empty text has no spans. Without any exact span nearby to learn from, only exact spans are found.
     Repeated rows keep a row each; an empty table gives an empty result.
     """
     tagger = train(docs, text_column, sample, steps, seed)
