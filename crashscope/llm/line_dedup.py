@@ -36,8 +36,10 @@ def similar_lines(lines: DataFrame, similarity: float, width: int, bands: int, r
     wide = lines.select("node", F.encode("line", "UTF-16BE").alias("line"))
     hashes = wide.select("node", "line", F.explode(_starts(F.col("line"), width)).alias("start"))
     signed = hashes.select("node", _shingle(F.col("line"), F.col("start"), width).alias("hash")).groupBy("node").agg(*lowest)
-    keys = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * rows + i}" for i in range(rows)]) for b in range(bands)])
-    keyed = kept(signed.select("node", F.explode(keys).alias("bucket")), "bands")
+    values = F.array(*[F.hash(f"m{i}") for i in range(bands * rows)]).alias("values")
+    signed = kept(signed.select("node", values), "signatures")
+    keys = F.array(*[F.xxhash64(F.lit(b), F.slice("values", b * rows + 1, rows)) for b in range(bands)])
+    keyed = signed.select("node", F.explode(keys).alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = kept(keyed.join(shared, "bucket"), "buckets")
 
@@ -46,7 +48,11 @@ def similar_lines(lines: DataFrame, similarity: float, width: int, bands: int, r
     texts = texts.select("node", F.encode("line", "UTF-16BE").alias("line"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+        """Similar pairs; those that agree on too few MinHash values needn't be compared exactly."""
+        promising = pairs.join(signed.toDF("a", "values_a"), "a").join(signed.toDF("b", "values_b"), "b")
+        agreeing = F.filter(F.zip_with("values_a", "values_b", lambda x, y: x == y), lambda same: same)
+        promising = promising.where(F.size(agreeing) >= 0.4 * bands * rows).select("a", "b")
+        both = promising.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
         return both.where(_similar(F.col("line_a"), F.col("line_b"), similarity, width)).select("a", "b")
 
     # First every line is compared with its bucket's smallest, then only lines not yet in one component.
@@ -67,8 +73,9 @@ def unique_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ``similarity`` or more; case and outer blanks don't count, and a shorter line is one shingle.
     Of the lines that links of similarity connect, over all documents, only the first stays: that of
     the smallest id, and within it the smallest line number. Blank lines always stay. Candidates are
-    lines that agree on ``rows`` MinHash values in one of ``bands`` bands, which finds 998 in 1,000 pairs
-    at similarity 0.8; each is then compared exactly.
+    lines that agree on ``rows`` MinHash values in one of ``bands`` bands, which finds 998 in 1,000 pairs at
+    similarity 0.8. Pairs that agree on 40% of all values are then compared exactly, so about one more
+    pair in 1,000 is missed.
 
     A null text has no lines and stays null. Repeated rows are one document, which keeps its lines in
     each copy, and so are rows that share an id. A null id counts as the smallest. An empty table gives
