@@ -16,7 +16,8 @@ from crashscope.llm.simhash import near_duplicates
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents without the dropped ones, whose ids are stored first: few enough, they are broadcast."""
+    return docs.join(kept(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
