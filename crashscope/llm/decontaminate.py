@@ -78,7 +78,8 @@ class ItemIndex:
         """Items that some window is similar enough to, each with its best similarity."""
         best: dict[int, float] = {}
         maybe = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
-        hits = maybe[np.isin(hashes[maybe], self.known)]
+        nearest = np.minimum(np.searchsorted(self.known, hashes[maybe]), len(self.known) - 1)
+        hits = maybe[self.known[nearest] == hashes[maybe]]
         if not len(hits):
             return best
         reach, least = max(self.sizes), 2 * similarity / (1 + similarity)
