@@ -81,7 +81,7 @@ def main(argv=None) -> int:
     conv.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     if args.command == "convert":
         print(", ".join(convert(spark, args.out, args.us_csv, args.delivery_csv,
                                 args.chicago_csv, args.nyc_csv)) or "nothing to convert")

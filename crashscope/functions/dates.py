@@ -21,10 +21,10 @@ MONTH_NAMES = [
     "July", "August", "September", "October", "November", "December",
 ]
 
-_WALL_CLOCK = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
-_TWELVE_HOUR = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d (AM|PM)$"
-_MONTH_DAY_YEAR = r"^\d{1,2}/\d{1,2}/\d{4}$"
-_CLOCK = r"^\d{1,2}:[0-5]\d(:[0-5]\d)?$"
+_WALL_CLOCK = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
+_TWELVE_HOUR = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d (AM|PM)\z"
+_MONTH_DAY_YEAR = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+_CLOCK = r"^\d{1,2}:[0-5]\d(:[0-5]\d)?\z"
 
 
 def parse_wall_clock(text) -> Column:

@@ -74,7 +74,10 @@ def rank_by_count(counts: DataFrame, per=(), name: str = "rank") -> DataFrame:
     levels = levels.withColumn(
         name, (F.lit(1) + F.coalesce(F.sum("_keys").over(above), F.lit(0))).cast("int")
     ).drop("_keys")
-    return counts.join(levels, on=[*per, COUNT], how="inner")
+    keys = [*per, COUNT]
+    levels = levels.select(*[F.col(k).alias(f"_{i}") for i, k in enumerate(keys)], name)
+    same = [counts[k].eqNullSafe(levels[f"_{i}"]) for i, k in enumerate(keys)]
+    return counts.join(levels, on=same).select(*keys, *[c for c in counts.columns if c not in keys], name)
 
 
 def keep_top_keys(counts: DataFrame, key: str, k: int, per=()) -> DataFrame:

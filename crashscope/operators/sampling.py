@@ -42,24 +42,28 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
 def first_rows(df: DataFrame, n: int, ts: str, tie: str) -> DataFrame:
     """The first ``n`` rows ordered by ``ts`` (NULL last) then ``tie``, or all rows when fewer.
 
-    An ordered limit of a large ``n`` merges up to ``n`` rows from every partition in one task.
-    Instead a histogram of rows per calendar day of ``ts`` (one row per day) finds the day in which
-    the n-th row falls; only rows up to that day reach the final ordered limit, so the merge sees at
-    most ``n`` plus one day's rows whatever the table size. When the table has at most ``n`` rows
-    it is returned whole, with no sort at all.
+    The rows come back unsorted. Counts per day, and then per second of one day, tell in which second
+    the n-th row falls. All earlier rows are kept where they are, and only that second's rows (or the
+    rows without ``ts``) are sorted to find the last ones.
     """
-    day = F.to_date(F.col(ts))
-    hist = df.groupBy(day.alias("_d")).agg(F.count(F.lit(1)).alias("_c"))
-    upto = Window.orderBy(F.asc_nulls_last("_d")).rowsBetween(Window.unboundedPreceding, 0)
-    boundary = (
-        hist.withColumn("_cum", F.sum("_c").over(upto))
-        .where(F.col("_cum") >= n)
-        .orderBy(F.asc_nulls_last("_d"))
-        .limit(1)
-        .collect()
-    )
-    if not boundary:
+    day, second = F.to_date(ts), F.date_trunc("second", F.col(ts)).cast("timestamp_ntz")
+    last_day, before = _group_of_row(df, day, n)
+    if before is None:
         return df
-    if boundary[0]["_d"] is not None:
-        df = df.where(day <= F.lit(boundary[0]["_d"]))
-    return df.orderBy(F.asc_nulls_last(ts), F.asc_nulls_first(tie)).limit(n)
+    if last_day is None:
+        earlier, edge = F.col(ts).isNotNull(), F.col(ts).isNull()
+    else:
+        last_second, within = _group_of_row(df.where(day == F.lit(last_day)), second, n - before)
+        before += within
+        earlier, edge = second < F.lit(last_second), second == F.lit(last_second)
+    rest = df.where(edge).orderBy(F.asc_nulls_last(ts), F.asc_nulls_first(tie)).limit(n - before)
+    return df.where(earlier).unionAll(rest)
+
+
+def _group_of_row(df: DataFrame, group, n: int) -> tuple:
+    """The group (NULL last) that holds the n-th row, and how many rows come before it."""
+    upto = Window.orderBy(F.asc_nulls_last("group")).rowsBetween(Window.unboundedPreceding, 0)
+    sizes = df.groupBy(group.alias("group")).agg(F.count(F.lit(1)).alias("size"))
+    reached = sizes.withColumn("upto", F.sum("size").over(upto)).where(F.col("upto") >= n)
+    row = reached.orderBy("upto").first()
+    return (row["group"], row["upto"] - row["size"]) if row else (None, None)

@@ -373,11 +373,12 @@ def nyc_report(n: DataFrame) -> DataFrame:
     return _union(parts).select("section", "item", "value")
 
 
-def show_sections(report: DataFrame, rows: int = 50) -> None:
-    """Print each section of a report under its name (results are small: one row per key)."""
+def show_sections(report: DataFrame) -> None:
+    """Print each section of a report in full under its name (one row per key)."""
     for (name,) in report.select("section").distinct().orderBy("section").collect():
         print(f"== {name}")
-        report.where(F.col("section") == name).drop("section").show(rows, truncate=False)
+        section = report.where(F.col("section") == name).drop("section")
+        section.show(section.count(), truncate=False)
 
 
 def write_sections(report: DataFrame, path: str) -> None:

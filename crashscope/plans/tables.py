@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crashscope.operators.counting import COUNT
 from crashscope.operators.profiling import column_profile as profile_of
 from crashscope.operators.sampling import first_rows, sample_fraction, sample_per_group
-from crashscope.sources.readers import load_chicago, load_nyc, load_us, read_table
+from crashscope.sources.readers import load_chicago, load_nyc, load_us, read_table, table_path
 from crashscope.sources.schemas import US_COLUMNS
 
 CRASH_TABLES = ["us_crashes", "us_crash_delivery", "chicago_crashes", "nyc_crashes"]
@@ -35,8 +35,8 @@ def combined_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, source_dir: str, tables=CRASH_TABLES) -> DataFrame:
-    """Type, non-null count and row count of every column of the crash tables (one pass each)."""
-    parts = [profile_of(read_table(spark, source_dir, t), t) for t in tables]
+    """Type, non-null count and row count of every stored column of the crash tables (one pass each)."""
+    parts = [profile_of(spark.read.parquet(table_path(source_dir, t)), t) for t in tables]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

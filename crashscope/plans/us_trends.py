@@ -164,9 +164,10 @@ def weather_trend(spark: SparkSession, source_dir: str, k: int = 15) -> DataFram
 def top_temp_bands_per_year(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` of the six named bands with the most crashes in each year (empty bands count 0)."""
     rows = dated(spark, source_dir).select("year", temp_band("temperature").alias("temperature_range"))
-    counts = count_by(rows.where(F.col("temperature_range").isNotNull()), "year", "temperature_range")
+    # Rows without a band stay in these counts, which also tell the years; so the source is read once.
+    counts = materialize(count_by(rows, "year", "temperature_range"))
     bands = F.array(*[F.lit(b) for b in TEMP_BANDS])
-    grid = rows.select("year").distinct().select("year", F.explode(bands).alias("temperature_range"))
+    grid = counts.select("year").distinct().select("year", F.explode(bands).alias("temperature_range"))
     filled = fill_grid(counts, grid, ["year", "temperature_range"])
     order = [F.desc(COUNT), temp_band_order("temperature_range")]
     return top_counts(filled, k, ["temperature_range"], per=["year"], order=order)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crashscope.functions.binning import temp_range_five_degree
 from crashscope.functions.predicates import snowy, snowy_or_blizzard
-from crashscope.operators.counting import COUNT, count_by, number_within
+from crashscope.operators.counting import COUNT, count_by, number_within, top_counts
 from crashscope.plans.us import interstate_counts, start_year, us_table, weather_filter_counts
 
 YEARLY_WEATHER_FILTERS = [
@@ -91,6 +91,21 @@ def interstates_snow(spark: SparkSession, source_dir: str) -> DataFrame:
     return interstate_counts(us, "year")
 
 
+def counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crash count per year, earliest year first."""
+    return _by_year(with_year(spark, source_dir))
+
+
+def top_interstates(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` interstate tokens, as written, with the most crashes within each year."""
+    return top_counts(interstates(spark, source_dir), k, ["interstate"], per=["year"])
+
+
+def top_temp_ranges(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` five-degree temperature ranges with the most crashes within each year."""
+    return top_counts(temp_ranges(spark, source_dir), k, ["temp_range"], per=["year"])
+
+
 def states_on_route(spark: SparkSession, source_dir: str, route: str = "I-95", k: int = 5):
     """The first ``k`` (year, state) counts on one route: earliest year, then busiest state.
 

@@ -19,8 +19,11 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "crashscope", **conf) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "crashscope", **conf) -> SparkSession:
+    """A session with the recommended settings; without ``master`` the launcher's choice stands."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, str(value))
     return builder.getOrCreate()

@@ -1,18 +1,18 @@
 """A year-partitioned Parquet store of the loaded US table.
 
-Layout: ``<root>/year=<yyyy>/part-*.parquet`` (gzip), with rows whose start time does not parse in
-``year=__HIVE_DEFAULT_PARTITION__`` and read back with a NULL year. Writes replace whole year
-partitions through dynamic partition overwrite: Spark stages each partition and moves it into place
-only when the job commits, so a year directory is either absent or complete and a rerun after a stop
-neither loses nor doubles rows. A year is never rewritten unless the caller asks for it.
+Layout: ``<root>/data/version=<id>/year=<yyyy>/part-*.parquet`` (gzip), with rows whose start time
+doesn't parse in the NULL year. ``<root>/manifest`` tells which version holds each stored year. A write
+puts its years in a new version and then adds one small file to the manifest, so a job that stops at
+any point leaves the store as it was, and years that a write doesn't touch keep their files. Replaced
+files stay until someone clears versions that the manifest no longer names. One job writes at a time.
 """
 
-import re
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType
-from pyspark.sql.utils import AnalysisException
 
 from crashscope.sources.schemas import US_SCHEMA
 
@@ -21,61 +21,66 @@ STORED_SCHEMA = StructType(
     + [StructField("start_ts", TimestampNTZType(), True), StructField("year", IntegerType(), True)]
 )
 STORED_COLUMNS = [f.name for f in STORED_SCHEMA.fields]
+MANIFEST_SCHEMA = "change int, year int, version string"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_YEAR_DIR = re.compile(r"/year=([^/]+)/[^/]+$")
-
-
-def _writer(df: DataFrame, compression: str):
-    # REBALANCE clusters rows by year before the write, so each year's rows go to few tasks and
-    # files, while adaptive execution splits an oversized year (a hot year holding a third of the
-    # table) into several tasks and merges small ones. Sorting each task's rows by state (a local
-    # sort, no shuffle) gives row groups narrow state ranges, so filters such as state = 'CO' skip
-    # most row groups through Parquet statistics.
-    return (
-        df.select(*STORED_COLUMNS)
-        .hint("rebalance", "year")
-        .sortWithinPartitions("year", "state")
-        .write.partitionBy("year")
-        .option("compression", compression)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-    )
+
+
+def _manifest(spark: SparkSession, root: str) -> tuple[int, dict]:
+    """Number of the last change and the version of each stored year; no years for a new store."""
+    try:
+        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/manifest")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, {}
+    last = rows.agg(F.max("change")).first()[0] or 0
+    current = rows.where((F.col("change") == last) & F.col("version").isNotNull()).collect()
+    return last, {row["year"]: row["version"] for row in current}
+
+
+def _write_version(df: DataFrame, root: str, compression: str) -> dict:
+    """Write ``df`` as a new version, which no reader sees yet; return the version of each of its years.
+
+    REBALANCE clusters rows by year before the write, so each year's rows go to few tasks and files,
+    while adaptive execution splits an oversized year and merges small ones. Sorting each task's rows by
+    state gives row groups narrow state ranges, which filters on the state skip.
+    """
+    version = uuid.uuid4().hex[:12]
+    path = f"{root}/data/version={version}"
+    ordered = df.select(*STORED_COLUMNS).hint("rebalance", "year").sortWithinPartitions("year", "state")
+    ordered.write.partitionBy("year").option("compression", compression).parquet(path)
+    years = df.sparkSession.read.schema(STORED_SCHEMA).parquet(path).select("year").distinct().collect()
+    return {row["year"]: version for row in years}
+
+
+def _publish(spark: SparkSession, root: str, change: int, versions: dict) -> None:
+    """Make ``versions`` the store's contents, by one new file."""
+    rows = [(change, year, version) for year, version in versions.items()] or [(change, None, None)]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/manifest")
 
 
 def write_by_year(df: DataFrame, root: str, compression: str = "gzip") -> None:
-    """Write the partitions of the years present in ``df`` (other stored years stay untouched)."""
-    _writer(df, compression).parquet(root)
+    """Write the years present in ``df`` in place of stored ones (other stored years stay untouched)."""
+    change, versions = _manifest(df.sparkSession, root)
+    _publish(df.sparkSession, root, change + 1, versions | _write_version(df, root, compression))
 
 
 def read_store(spark: SparkSession, root: str, years=None) -> DataFrame:
-    """Read the store with its stored schema; ``years`` restricts the scan to those partitions."""
-    df = spark.read.schema(STORED_SCHEMA).parquet(root)
+    """The store's rows; with ``years`` only those years' folders are listed and read."""
+    _, versions = _manifest(spark, root)
+    chosen = {y: v for y, v in versions.items() if years is None or y in years}
+    if not chosen:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    paths = [f"{root}/data/version={v}/year={NULL_PARTITION if y is None else y}" for y, v in chosen.items()]
+    stored = spark.read.schema(STORED_SCHEMA).option("basePath", f"{root}/data").parquet(*paths)
     if years is not None:
-        wanted = [y for y in years if y is not None]
-        cond = F.col("year").isin(wanted)
-        if any(y is None for y in years):
-            cond = cond | F.col("year").isNull()
-        df = df.where(cond)
-    return df
+        stored = stored.where(F.col("year").isin([y for y in chosen if y is not None]) | (F.col("year").isNull() if None in chosen else F.lit(False)))
+    return stored.select(*STORED_COLUMNS)
 
 
 def stored_years(spark: SparkSession, root: str) -> list:
-    """The years present in the store (``None`` for the NULL-year partition); empty when absent.
-
-    The years are read from the partition directories of the files Spark lists for the store, so
-    no job runs and no file is opened; the result has one entry per stored year.
-    """
-    try:
-        files = spark.read.schema(STORED_SCHEMA).parquet(root).inputFiles()
-    except AnalysisException:
-        return []
-    years = set()
-    for path in files:
-        match = _YEAR_DIR.search(path)
-        if match:
-            value = match.group(1)
-            years.add(None if value == NULL_PARTITION else int(value))
-    return sorted(years, key=lambda y: (y is None, y))
+    """The years present in the store (``None`` for the NULL year, last); empty when absent."""
+    return sorted(_manifest(spark, root)[1], key=lambda y: (y is None, y))
 
 
 def missing_years_only(df: DataFrame, years: list) -> DataFrame:
@@ -95,31 +100,25 @@ def append_missing_years(spark: SparkSession, df: DataFrame, root: str,
     :func:`refresh_years` for that). Running it again adds nothing.
     """
     before = stored_years(spark, root)
-    write_by_year(missing_years_only(df, before), root, compression)
+    missing = missing_years_only(df, before)
+    if not missing.isEmpty():
+        write_by_year(missing, root, compression)
     return before
 
 
-def refresh_years(spark: SparkSession, delivery: DataFrame, root: str, staging: str | None = None,
-                  compression: str = "gzip") -> None:
+def refresh_years(spark: SparkSession, delivery: DataFrame, root: str, compression: str = "gzip") -> None:
     """Replace stored rows by a delivery of corrected and new crashes.
 
     Exact repeats in the delivery collapse to one row; every stored row whose id is delivered is
-    removed; all other stored rows stay. Only the years that the delivery touches -- its own years
-    and those holding replaced ids -- are rewritten, each once: dynamic partition overwrite writes
-    the new files aside and swaps a year in only at job commit, after every task has finished
-    reading the old files, so a failed job leaves the store as it was and a rerun gives the same
-    contents. ``staging`` (a fresh folder) optionally writes the new years there first, cutting the
-    lineage before the swap at the price of writing them twice.
+    removed, also when its crash has moved to another year; all other stored rows stay. Only the years
+    that the delivery touches -- its own and those holding replaced ids -- are read and rewritten.
+    Running it again gives the same contents.
     """
     delivered = delivery.select(*STORED_COLUMNS).dropDuplicates()
     ids = delivered.select("id").distinct()
-    stored = read_store(spark, root)
-    replaced_years = stored.join(ids, "id", "left_semi").select("year")
-    touched = delivered.select("year").union(replaced_years).distinct()
-    kept = stored.join(F.broadcast(touched), stored["year"].eqNullSafe(touched["year"]), "left_semi")
-    kept = kept.join(ids, "id", "left_anti")
-    replacement = kept.unionByName(delivered)
-    if staging is not None:
-        _writer(replacement, compression).parquet(staging)
-        replacement = read_store(spark, staging)
-    write_by_year(replacement, root, compression)
+    replaced = read_store(spark, root).select("id", "year").join(ids, "id", "left_semi").select("year")
+    touched = {row["year"] for row in delivered.select("year").union(replaced).distinct().collect()}
+    stay = read_store(spark, root, years=touched).join(ids, "id", "left_anti")
+    change, versions = _manifest(spark, root)
+    written = _write_version(stay.unionByName(delivered), root, compression)
+    _publish(spark, root, change + 1, {y: v for y, v in versions.items() if y not in touched} | written)

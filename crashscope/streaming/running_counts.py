@@ -3,9 +3,9 @@
 The stream reads Parquet files of the US layout as they appear, derives the start year and keeps a
 count per (year, state) in Spark's checkpointed state store. No watermark is set on purpose: a
 crash filed long after later crashes must still be counted, and the state stays small because it
-holds one row per (year, state). Each micro-batch publishes the complete current counts to the sink
-folder, replacing the previous snapshot; a restarted query resumes from its checkpoint, so no file
-is counted twice or skipped, and a re-run batch rewrites the same snapshot.
+holds one row per (year, state). Each micro-batch publishes the complete current counts as one file in a
+folder of its own, so readers always find a whole snapshot; a restarted query resumes from its
+checkpoint, so no file is counted twice or skipped, and a re-run batch rewrites its own snapshot.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,8 @@ def start_year_state_counts(spark: SparkSession, landing_dir: str, checkpoint_di
     counts = year_state_counts_stream(spark, landing_dir, max_files_per_trigger)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("year", "state", COUNT).write.mode("overwrite").parquet(sink_dir)
+        snapshot = batch.select("year", "state", COUNT).coalesce(1)
+        snapshot.write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -54,4 +55,6 @@ def start_year_state_counts(spark: SparkSession, landing_dir: str, checkpoint_di
 
 def read_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The latest published counts."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(sink_dir)
+    snapshots = spark.read.schema(f"{SNAPSHOT_SCHEMA}, batch bigint").parquet(sink_dir)
+    last = snapshots.agg(F.max("batch")).first()[0]
+    return snapshots.where(F.col("batch") == F.lit(last)).drop("batch")

@@ -45,6 +45,9 @@ QUERIES = {
     "yearly_interstates": us_yearly.interstates,
     "yearly_interstates_snow": us_yearly.interstates_snow,
     "yearly_states_on_route": us_yearly.states_on_route,
+    "yearly_counts": us_yearly.counts,
+    "yearly_top_interstates": us_yearly.top_interstates,
+    "yearly_top_temp_ranges": us_yearly.top_temp_ranges,
     "us_valid_year_ranking": us_trends.valid_year_ranking,
     "us_top10_temp_bins_per_year": us_trends.top10_temp_bins_per_year,
     "us_temp_bin_trend": us_trends.temp_bin_trend,

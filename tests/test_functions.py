@@ -177,3 +177,13 @@ def test_weekday_of_wall_clock_is_zone_free(spark, zone):
     df = spark.createDataFrame([("2024-01-05 23:30:00",)], "s string")
     assert df.select(weekday_name(parse_wall_clock("s"))).first()[0] == "Friday"
     spark.conf.unset("spark.sql.session.timeZone")
+
+
+def test_text_that_ends_in_a_newline_is_not_a_time(spark):
+    from pyspark.sql import functions as F
+
+    from crashscope.functions import dates
+
+    row = spark.createDataFrame([("2020-01-02 03:04:05\n", "01/02/2020 03:04:05 AM\n", "3:04\n", "1/2/2020\n")], "a string, b string, c string, d string")
+    found = row.select(dates.parse_wall_clock("a"), dates.parse_12h_timestamp("b"), dates.clock_hour("c"), dates.parse_mdy_date("d"))
+    assert tuple(found.first()) == (None, None, None, None)

@@ -145,3 +145,12 @@ def test_first_rows_matches_sorting(spark):
         expected = sorted(base, key=lambda r: (r[1] is None, r[1] or "", r[0]))[:n]
         # rows tied on (ts, id) are identical here, so the multisets must match exactly
         assert sorted(got, key=str) == sorted(expected, key=str), n
+
+
+def test_rank_within_groups_keeps_the_null_group(spark):
+    from crashscope.operators.counting import rank_by_count
+
+    rows = [(None, "a", 3), (None, "b", 3), (None, "c", 1), (2020, "a", 2)]
+    ranked = rank_by_count(spark.createDataFrame(rows, "year int, state string, crash_count bigint"), per=["year"])
+    found = {(r["year"], r["state"]): r["rank"] for r in ranked.collect()}
+    assert found == {(None, "a"): 1, (None, "b"): 1, (None, "c"): 3, (2020, "a"): 1}

@@ -80,7 +80,7 @@ def test_refresh_replaces_delivered_ids_and_is_idempotent(spark, scratch, sf001)
     main = load_us(spark, sf001)
     later = load_us(spark, sf001, "us_crash_delivery")
     store.write_by_year(main, root)
-    store.refresh_years(spark, later, root, f"{scratch}/staging1")
+    store.refresh_years(spark, later, root)
     once = _bag(store.read_store(spark, root))
     delivered_ids = {r["id"] for r in later.select("id").distinct().collect()}
     expected = collections.Counter(
@@ -129,3 +129,21 @@ def test_failed_refresh_leaves_store_unchanged(spark, scratch, sf001):
     with pytest.raises(JOB_FAILURE):
         store.refresh_years(spark, failing, root)
     assert _bag(store.read_store(spark, root)) == stored
+
+
+def test_refresh_moves_a_crash_to_another_year(spark, scratch, sf001):
+    root = f"{scratch}/store"
+    main = load_us(spark, sf001).where(F.col("year") == 2021).limit(3)
+    alone = main.limit(1).withColumn("id", F.lit("moved")).withColumn("year", F.lit(2020))
+    store.write_by_year(main.unionByName(alone), root)
+    store.refresh_years(spark, alone.withColumn("year", F.lit(2021)), root)
+    assert store.stored_years(spark, root) == [2021]
+    assert store.read_store(spark, root).where("id = 'moved'").count() == 1
+
+
+def test_a_version_that_was_not_published_is_not_seen(spark, scratch, sf001):
+    root = f"{scratch}/store"
+    main = load_us(spark, sf001).where(F.col("year") == 2020)
+    store.write_by_year(main, root)
+    store._write_version(main.limit(1), root, "gzip")  # a job that stops before it publishes
+    assert _bag(store.read_store(spark, root)) == _bag(main)

@@ -38,3 +38,10 @@ def test_restarts_neither_lose_nor_double_count(spark, scratch, sf0001):
     assert _stream_counts(spark, sink) == _batch_counts(us)
     start_year_state_counts(spark, landing, checkpoint, sink, available_now=True).awaitTermination()
     assert _stream_counts(spark, sink) == _batch_counts(us)
+
+
+def test_a_half_written_snapshot_is_not_read(spark, scratch):
+    row = spark.createDataFrame([(2020, "CO", 5)], "year int, state string, crash_count bigint")
+    row.write.parquet(f"{scratch}/sink/batch=1")
+    row.write.parquet(f"{scratch}/sink/batch=2/_temporary/0")
+    assert [tuple(r) for r in read_counts(spark, f"{scratch}/sink").collect()] == [(2020, "CO", 5)]
