@@ -138,8 +138,9 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     recurring = articles.distinct().groupBy("host", "element").count()
     sizes = parsed.groupBy("host").agg(F.count_distinct("longest").alias("articles"))
     templates = recurring.where(F.col("count") >= least_pages).join(sizes, "host").where(F.col("count") >= template_share * F.col("articles"))
-    # A host has at most 1 / template_share times as many templates as a page has elements.
-    templates = templates.groupBy("host").agg(F.collect_list("element").alias("templates"))
+    # A host has at most 1 / template_share times as many templates as a page has elements. They are
+    # stored first, so that Spark broadcasts them if they are few, and doesn't shuffle the texts.
+    templates = kept(templates.groupBy("host").agg(F.collect_list("element").alias("templates")), "templates")
     own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], F.col("templates")), F.lit(False)))
     text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")
     return parsed.join(templates, "host", "left").withColumn("text", text).select(
