@@ -103,8 +103,7 @@ def keep_top_keys(counts: DataFrame, key: str, k: int, per=()) -> DataFrame:
 
 def fill_grid(counts: DataFrame, grid: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row of ``grid`` (the expected key combinations) with its count, 0 where none."""
-    cond = [grid[c].eqNullSafe(counts[c]) for c in keys]
-    joined = grid.join(counts, on=cond, how="left")
-    return joined.select(
-        *[grid[c].alias(c) for c in keys], F.coalesce(counts[COUNT], F.lit(0)).alias(COUNT)
-    )
+    found = counts.select(*[F.col(k).alias(f"_{i}") for i, k in enumerate(keys)], F.col(COUNT).alias("_count"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{i}")) for i, k in enumerate(keys)]
+    joined = grid.join(found, on=same, how="left")
+    return joined.select(*keys, F.coalesce(F.col("_count"), F.lit(0)).alias(COUNT))
