@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashscope.llm.common import utf8
+from crashscope.llm.common import kept, utf8
 
 VERSION = b"WARC/1.1\r\n"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
@@ -102,6 +102,7 @@ def write_pages(pages: DataFrame, path: str, id_column: str = "page_id", url_col
     large = page.where(F.octet_length("html") >= least_bytes).select("id", F.sha2("html", 256).alias("digest"))
     first = large.groupBy("digest").agg(F.min("id").alias("first"))
     revisits = large.join(first, "digest").where("id > first").select("id", "digest", F.col("first").cast("string").alias("refers_to")).distinct()
+    revisits = kept(revisits, "revisits")  # few enough, they are broadcast, and the pages stay where they are
     told = page.withColumn("digest", F.sha2("html", 256)).join(revisits, ["id", "digest"], "left")
 
     def batches(parts):
