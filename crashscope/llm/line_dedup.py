@@ -20,10 +20,15 @@ def _starts(line: Column, width: int) -> Column:
 
 
 def _similar(a: Column, b: Column, similarity: float, width: int) -> Column:
-    """Whether the Jaccard similarity of two lines' sets of shingles is high enough."""
-    shingles = [F.array_distinct(F.transform(_starts(x, width), lambda p: _shingle(x, p, width))) for x in (a, b)]
-    common = F.size(F.array_intersect(*shingles))
-    return common >= similarity * (F.size(shingles[0]) + F.size(shingles[1]) - common)
+    """Whether the Jaccard similarity of two lines' sets of shingles is high enough.
+
+    The sets are bound to a variable, because a filter would build them anew wherever they are named.
+    """
+    a, b = [F.array_distinct(F.transform(_starts(x, width), lambda p: _shingle(x, p, width))) for x in (a, b)]
+    # common >= similarity * (a + b - common), with common on one side
+    least = similarity / (1 + similarity) - 1e-12
+    return F.exists(F.array(F.struct(a.alias("a"), b.alias("b"))), lambda sets: (
+        F.size(F.array_intersect(sets["a"], sets["b"])) >= least * (F.size(sets["a"]) + F.size(sets["b"]))))
 
 
 def similar_lines(lines: DataFrame, similarity: float, width: int, bands: int, rows: int) -> DataFrame:
