@@ -1,6 +1,6 @@
 """Query names and the library functions that answer them, for the tests."""
 
-from crashscope.plans import chicago, nyc, reports, storage, tables, us, us_trends, us_yearly
+from crashscope.plans import chicago, deliveries, nyc, reports, storage, tables, us, us_secondary, us_trends, us_yearly
 
 QUERIES = {
     "report_us": reports.report_us,
@@ -136,4 +136,9 @@ QUERIES = {
     "sample_per_year": tables.sample_per_year,
     "us_working_subset": tables.working_subset,
     "us_sample_estimates": tables.sample_estimates,
+    "crash_master": deliveries.crash_master,
+    "report_source_comparison": deliveries.source_comparison,
+    "us_delivery_changes": deliveries.delivery_changes,
+    "quarantine_unreadable_times": deliveries.unreadable_times,
+    "us_secondary_crashes": us_secondary.secondary_crashes,
 }
