@@ -125,7 +125,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """
     digests = kept(_digests(docs, id_column, text_column, False), "digests")
     marked = kept(suspects(digests, digests.count()), "suspects")
-    chosen = marked.where("suspect").select(F.col("id").alias("_suspect")).distinct()
+    chosen = kept(marked.where("suspect").select(F.col("id").alias("_suspect")).distinct(), "chosen")
     texts = docs.select(id_column, text_column).join(
         chosen, F.col(id_column).eqNullSafe(F.col("_suspect")), "left_semi")
     equal = _digests(texts, id_column, text_column, True).groupBy("digest", "normal").agg(
