@@ -1,6 +1,6 @@
 """Query names and the library functions that answer them, for the tests."""
 
-from crashscope.plans import chicago, deliveries, nyc, reports, storage, tables, us, us_secondary, us_trends, us_yearly
+from crashscope.plans import chicago, deliveries, nyc, reports, storage, tables, us, us_hotspots, us_secondary, us_trends, us_yearly
 
 QUERIES = {
     "report_us": reports.report_us,
@@ -140,5 +140,6 @@ QUERIES = {
     "report_source_comparison": deliveries.source_comparison,
     "us_delivery_changes": deliveries.delivery_changes,
     "quarantine_unreadable_times": deliveries.unreadable_times,
+    "us_hotspot_areas": us_hotspots.hotspot_areas,
     "us_secondary_crashes": us_secondary.secondary_crashes,
 }
