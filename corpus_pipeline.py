@@ -7,12 +7,12 @@ last return the columns of ``docs``; the last returns how many words the mix tak
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashscope.llm.common import kept
 from crashscope.llm.decontaminate import contaminated
 from crashscope.llm.exact_dedup import exact_duplicates
 from crashscope.llm.quality import quality_model, quality_score
 from crashscope.llm.queries import QUALITY_THRESHOLD, held_out, mixed, table
 from crashscope.llm.simhash import near_duplicates
+from crashscope.operators import kept
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -1,25 +1,11 @@
-"""Shared helpers: tables kept in the session's shared folder, and texts as bytes in Python tasks."""
+"""Shared helpers: texts as bytes in Python tasks, and the schemas of such tasks."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crashscope.session import fresh_dir
-
 ASCII_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
-def kept(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
-
-    Later steps then read the stored rows, whichever executors are lost meanwhile, and Spark knows
-    their size when it chooses between broadcasting and shuffling. The folder stays until whoever
-    looks after the checkpoint folder clears it, because the returned table reads it.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def utf8(column: pa.Array) -> list[bytes]:
     """The strings of an Arrow column as UTF-8 bytes; null counts as the empty text."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashscope.llm.common import ASCII_LOWER, field, kept, utf8
+from crashscope.llm.common import ASCII_LOWER, field, utf8
+from crashscope.operators import kept
 
 MESSAGE_PRINTS = 64
 SPARE_BITS = 10

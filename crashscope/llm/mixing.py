@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashscope.llm.common import kept
+from crashscope.operators import kept
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICES = 4096

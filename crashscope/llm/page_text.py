@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashscope.llm.common import kept
+from crashscope.operators import kept
 
 #: Elements that never hold the article.
 FURNITURE = set("head nav footer aside form button select dialog menu script style template noscript iframe object svg canvas".split())

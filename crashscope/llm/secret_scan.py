@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashscope.llm.common import kept
+from crashscope.operators import kept
 
 KEYWORD = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 #: A match of the first pattern counts if the second finds something in it. A shorter value than 12

@@ -2,8 +2,8 @@ import random
 
 import xxhash
 
-from crashscope.llm.components import connected_components
 from crashscope.llm.simhash import block_masks, close_groups, fingerprint, near_duplicates
+from crashscope.operators import connected_components
 
 
 def plain_fingerprint(text, width):
