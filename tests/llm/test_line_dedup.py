@@ -4,7 +4,7 @@ from crashscope.llm.line_dedup import unique_lines
 from tests.llm.test_simhash import grouped
 
 
-def shingles(line, width=12):
+def shingles(line, width=8):
     return {line[i : i + width] for i in range(max(1, len(line) - width + 1))}
 
 
@@ -42,3 +42,10 @@ def test_odd_rows(documents):
     found = sorted((r.doc_id, r.text or "-", r.n_lines, r.n_removed) for r in unique_lines(documents(rows)).collect())
     assert found == [(1, "B ", 1, 0), (2, "a\n", 4, 2), (3, "-", 0, 0), (4, "-", 1, 0), (5, "new", 1, 0), (5, "new", 1, 0)]
     assert unique_lines(documents([])).collect() == []
+
+
+def test_one_changed_character_leaves_a_line_of_ninety_similar(documents):
+    draw = random.Random(6)
+    line = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(90))
+    rows = [(1, line, "s"), (2, line[:45] + "#" + line[46:], "s")]
+    assert {r.doc_id: r.n_removed for r in unique_lines(documents(rows)).collect()} == {1: 0, 2: 1}
