@@ -82,23 +82,24 @@ class ItemIndex:
         hits = maybe[self.known[nearest] == hashes[maybe]]
         if not len(hits):
             return best
-        reach, least = max(self.sizes), 2 * similarity / (1 + similarity)
+        reach, least = max(self.sizes), similarity / (1 + similarity)
         for group in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
             first = max(0, group[0] - reach)
             region = hashes[first : group[-1] + reach]
             held = np.bincount(group - first + 1, minlength=len(region) + 1).cumsum()
             sums = bit_sums(region)
             for size, (items, prints, near) in self.sizes.items():
-                starts = np.flatnonzero(held[size:] - held[:-size] >= least * size - 1e-9)
-                windows = window_prints(sums, starts, size)
+                length = min(size, len(region))  # only a whole text is shorter than an item
+                starts = np.flatnonzero(held[length:] - held[:-length] >= least * (length + size) - 1e-9)
+                windows = window_prints(sums, starts, length)
                 found = np.zeros((len(starts), len(items)), bool)
                 for block in range(BLOCKS):
                     found |= near[block, windows[:, block]]
                 window, item = np.nonzero(found)
                 close = np.bitwise_count(windows[window] ^ prints[item]).sum(axis=1) <= self.radius
                 for start, i in zip(starts[window[close]], items[item[close]].tolist()):
-                    common = (Counter(region[start : start + size].tolist()) & self.counts[i]).total()
-                    score = common / (2 * size - common)
+                    common = (Counter(region[start : start + length].tolist()) & self.counts[i]).total()
+                    score = common / (length + size - common)
                     if score >= similarity and score > best.get(i, 0):
                         best[i] = score
         return best
@@ -129,10 +130,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
 
     ``items`` lists the benchmark items that the document contains, by ``item_id``, with the best
     ``similarity`` of a window: common over all shingles, each weighted by how often it occurs in
-    window and item. A window has as many shingles as the item. Its SimHash fingerprint must lie
-    within ``radius`` bits of the item's, which the lookup guarantees to find, and its exact
-    similarity must reach ``similarity``. Windows are only opened where enough shingles belong to
-    some item, since no other window can be that similar.
+    window and item. A window has as many shingles as the item; a text with fewer is one window. Its
+    SimHash fingerprint must lie within ``radius`` bits of the item's, which the lookup guarantees to
+    find, and its exact similarity must reach ``similarity``. Windows are only opened where enough
+    shingles belong to some item, since no other window can be that similar.
 
     A text or item with fewer than ``shingle_words`` words is one shingle, so a short item is found
     only as a whole short document. Null, empty and blank texts contain nothing, and such items

@@ -20,3 +20,13 @@ def test_items_are_found_whole_and_slightly_changed(spark, documents):
         assert all(r.contaminated == bool(r.n_items) for r in found)
     assert contaminated(docs.limit(0), benchmark).collect() == []
     assert not any(r.contaminated for r in contaminated(docs, benchmark.limit(0)).collect())
+
+
+def test_shortened_items_are_found_as_whole_documents(spark, documents):
+    draw = random.Random(7)
+    items = [[f"w{draw.randrange(3000)}" for _ in range(n)] for n in (60, 60, 14)]
+    rows = [(1, items[0][:-1], [(0, 55 / 56)]), (2, items[0][6:-5], [(0, 45 / 56)]), (3, items[1][:48], []),
+            (4, items[2][1:-1], [(2, 8 / 10)]), (5, items[1][:30] + ["other"] + items[1][31:-1], [(1, 50 / 61)]), (6, items[2][:11], [])]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = contaminated(documents([(i, " ".join(text), "s") for i, text, _ in rows]), benchmark).collect()
+    assert {r.doc_id: [(x.item_id, x.similarity) for x in r["items"]] for r in found} == {i: expected for i, _, expected in rows}
