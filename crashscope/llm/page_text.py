@@ -27,6 +27,11 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 SPACE = re.compile(r"\s+")
 
 
+def _signed(value: int) -> int:
+    """An unsigned 64-bit number as Spark's long."""
+    return value - (1 << 64) if value >> 63 else value
+
+
 class _Page(HTMLParser):
     """Collects a page's text blocks, each with the hashes of the elements around it."""
 
@@ -75,9 +80,8 @@ class _Page(HTMLParser):
             value = digest.intdigest()
             if len(self.blocks) > first:
                 self.open[-1][3].update(value.to_bytes(8, "big"))
-                signed = value - (1 << 64) if value >> 63 else value
                 for _, around, _ in self.blocks[first:]:
-                    around.append(signed)
+                    around.append(_signed(value))
 
     def handle_endtag(self, tag):
         if tag in BLOCK:
@@ -113,8 +117,8 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     is one space and character references are decoded. Menus, headers, footers, sidebars, notices,
     adverts, forms, scripts, styles and reader comments are left out by their element or its class, id
     or role. So is every element that recurs, with the same text, on at least ``template_share`` of a
-    host's pages and on ``least_pages`` or more. Pages that share their longest block are copies of one
-    article and count once, so that copies don't make an article a template.
+    host's pages and on ``least_pages`` or more. Pages with the same blocks are copies of one article and
+    count once, so that copies don't make an article a template.
 
     Null, empty and textless pages have an empty text. Pages without a host in their url share no
     templates. Repeated rows keep a row each; an empty table gives an empty result.
@@ -125,18 +129,18 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
         for rows in parts:
             found = [text_blocks(html or "") for html in rows.column(2).to_pylist()]
             blocks = pa.array([[{"text": t, "around": a} for t, a in page] for page in found], kind)
-            longest = [xxhash.xxh32_intdigest(max((t for t, _ in page), key=len, default="").encode("utf-8", "replace")) for page in found]
-            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(longest, pa.int64()), blocks],
-                                             ["id", "url", "longest", "blocks"])
+            articles = [_signed(xxhash.xxh64_intdigest("\n".join(t for t, _ in page).encode("utf-8", "replace"))) for page in found]
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(articles, pa.int64()), blocks],
+                                             ["id", "url", "article", "blocks"])
 
-    types = f"id {pages.schema[id_column].dataType.simpleString()}, url string, longest long, blocks array<struct<text: string, around: array<bigint>>>"
+    types = f"id {pages.schema[id_column].dataType.simpleString()}, url string, article long, blocks array<struct<text: string, around: array<bigint>>>"
     parsed = pages.select(id_column, F.col(url_column).cast("string"), html_column).mapInArrow(batches, types)
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     parsed = kept(parsed.withColumn("host", F.nullif(host, F.lit(""))), "blocks")
 
-    articles = parsed.where("host is not null").select("host", "longest", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("element"))
+    articles = parsed.where("host is not null").select("host", "article", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("element"))
     recurring = articles.distinct().groupBy("host", "element").count()
-    sizes = parsed.groupBy("host").agg(F.count_distinct("longest").alias("articles"))
+    sizes = parsed.groupBy("host").agg(F.count_distinct("article").alias("articles"))
     templates = recurring.where(F.col("count") >= least_pages).join(sizes, "host").where(F.col("count") >= template_share * F.col("articles"))
     # A host has at most 1 / template_share times as many templates as a page has elements. They are
     # stored first, so that Spark broadcasts them if they are few, and doesn't shuffle the texts.

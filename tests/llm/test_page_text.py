@@ -28,3 +28,10 @@ def test_recurring_elements_go_and_copied_articles_stay(spark):
     assert found[101].text == "Join our club today\nThis is the long text of article number 7."
     assert found[200].text.startswith("Join") and found[201].text == found[202].text == ""
     assert main_text(pages.limit(0)).collect() == []
+
+
+def test_a_notice_longer_than_the_posts_goes(spark):
+    notice = "<div>" + "All rights in these pages stay with their authors. " * 20 + "</div>"
+    rows = [(i, f"http://host.example/{i}", f"<div><p>Post {i}</p></div>{notice}") for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text(pages).collect()} == {i: f"Post {i}" for i in range(30)}
