@@ -1,7 +1,5 @@
 """Lines that nearly repeat another line, found by MinHash over character shingles."""
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +33,7 @@ def similar_lines(lines: DataFrame, similarity: float, width: int, bands: int, r
 
     ``lines`` has the columns ``node`` (a line's digest) and ``line``.
     """
-    draw = random.Random(0)
-    lowest = [F.min(F.col("hash").bitwiseXOR(F.lit(draw.getrandbits(63)))).alias(f"m{i}") for i in range(bands * rows)]
+    lowest = [F.min(F.xxhash64(F.lit(i), "hash")).alias(f"m{i}") for i in range(bands * rows)]
     wide = lines.select("node", F.encode("line", "UTF-16BE").alias("line"))
     hashes = wide.select("node", "line", F.explode(_starts(F.col("line"), width)).alias("start"))
     signed = hashes.select("node", _shingle(F.col("line"), F.col("start"), width).alias("hash")).groupBy("node").agg(*lowest)

@@ -49,3 +49,14 @@ def test_one_changed_character_leaves_a_line_of_ninety_similar(documents):
     line = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(90))
     rows = [(1, line, "s"), (2, line[:45] + "#" + line[46:], "s")]
     assert {r.doc_id: r.n_removed for r in unique_lines(documents(rows)).collect()} == {1: 0, 2: 1}
+
+
+def test_short_similar_lines_are_found_as_often_as_promised(documents):
+    draw = random.Random(7)
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    # 8 of 10 and 32 of 40 shingles in common
+    lines = ["".join(draw.choice(letters) for _ in range(length)) for length in (17, 47) for _ in range(3000)]
+    rows = [(i, f"{line}\n{line[: -2 if len(line) == 17 else -8]}", "s") for i, line in enumerate(lines)]
+    found = [r.doc_id for r in unique_lines(documents(rows)).where("n_removed = 1").collect()]
+    assert sum(i < 3000 for i in found) >= 2975
+    assert sum(i >= 3000 for i in found) >= 2975
