@@ -1,6 +1,7 @@
 """Secrets in documents: known forms of credentials, and other strings that look random."""
 
 import math
+from statistics import fmean, pstdev
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ EXACT = {
     "access": (r"AKIA[A-Z0-9]{14,}", ""),
     "hex": (r"[0-9a-f]{16,}", ""),
 }
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 UPPER = LOWER.upper()
 #: Alphabets of common encodings, the narrowest first.
-ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER,
-             DIGITS + UPPER + LOWER, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_", UPPER + LOWER + DIGITS + "+/-_"]
+ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER,
+             UPPER + LOWER, DIGITS + UPPER + LOWER, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_", UPPER + LOWER + DIGITS + "+/-_"]
+#: Letters from the most to the least common in prose; other characters rank after them.
+COMMON = "etaoinsrhldcumfpgwybvkxjqz"
 STEPS_PER_E = 8
 SPANS = "array<struct<kind: string, start: int, end: int, exact: boolean>>"
 
@@ -56,13 +59,20 @@ def _total(values: Column) -> Column:
 
 
 def randomness(match: Column) -> Column:
-    """How well a string passes for random: the p-value of three tests together, null without an encoding.
+    """How well a string passes for random: the p-value of four tests together, null without an encoding.
 
     The encoding is the narrowest of ``ALPHABETS`` that holds every character. Chi-squared compares the
     characters' frequencies with uniform ones, the runs test counts changes between the two halves of
-    the alphabet, and serial correlation compares neighbours. Three times the smallest p-value counts.
+    the alphabet, serial correlation compares neighbours, and a rank test finds the letters that are
+    common in prose too often. Four times the smallest p-value counts.
     """
-    alphabet = F.coalesce(*[F.when(F.translate(match, a, "") == "", F.lit(a)) for a in ALPHABETS])
+    fits = [F.translate(match, a, "") == "" for a in ALPHABETS]
+    alphabet = F.coalesce(*[F.when(fit, F.lit(a)) for fit, a in zip(fits, ALPHABETS)])
+    ranks = [[COMMON.find(c) % 27 for c in a.lower()] for a in ALPHABETS]
+    mean = F.coalesce(*[F.when(fit, F.lit(fmean(r))) for fit, r in zip(fits, ranks)])
+    spread = F.coalesce(*[F.when(fit, F.lit(pstdev(r))) for fit, r in zip(fits, ranks)])
+    rank = _total(F.transform(F.split(F.lower(match), ""), lambda c: ((F.position(c, F.lit(COMMON)) + 26) % 27).cast("double")))
+    common = (mean * F.length(match) - rank) / (spread * F.sqrt(F.length(match)))
     places = F.transform(F.split(match, ""), lambda c: F.position(c, alphabet) - 1)
 
     def p_value(x: Column) -> Column:
@@ -76,7 +86,7 @@ def randomness(match: Column) -> Column:
         middle = (k - 1) / 2
         products = _total(F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle)))
         serial = F.abs(products) * 12 / ((k * k - 1) * F.sqrt(n - 1))
-        return F.least(F.lit(1.0), 3 * F.least(_above(uniform), 2 * _above(runs), 2 * _above(serial)))
+        return F.least(F.lit(1.0), 4 * F.least(_above(uniform), 2 * _above(runs), 2 * _above(serial), _above(common)))
 
     return F.when(alphabet.isNotNull(), F.transform(F.array(places), p_value)[0])
 
@@ -102,7 +112,7 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
 
     A span has a ``kind``, its ``start`` and ``end`` in code points (end exclusive) and ``exact``. Exact
     spans match a known form: ``assign`` (a password or key with its value), ``access`` (access key ids)
-    and ``hex``. Others, of kind ``random``, are strings of 20 or more characters with letters and digits
+    and ``hex``. Others, of kind ``random``, are strings of 16 or more characters, a letter among them,
     that pass for random and overlap no exact span. Strings of about the same length are tested
     together, and of those set aside as ordinary text at most a share of ``rate`` is expected to be
     random; so the longer a string, the surer the verdict.
@@ -116,9 +126,9 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     for kind, (pattern, valid) in EXACT.items():
         good = F.filter(matches(F.col("text"), pattern), lambda m: m["match"].rlike(valid))
         exact.append(F.transform(good, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.lit(True).alias("exact"))))
-    mixed = F.filter(matches(F.col("text"), CANDIDATE), lambda m: m["match"].rlike("[0-9]") & m["match"].rlike("[A-Za-z]"))
-    found = text.select("id", F.concat(*exact).cast(SPANS).alias("exact"), mixed.alias("mixed"))
-    free = F.filter("mixed", lambda m: ~F.exists("exact", lambda e: (e["start"] < m["end"]) & (m["start"] < e["end"])))
+    lettered = F.filter(matches(F.col("text"), CANDIDATE), lambda m: m["match"].rlike("[A-Za-z]"))
+    found = text.select("id", F.concat(*exact).cast(SPANS).alias("exact"), lettered.alias("lettered"))
+    free = F.filter("lettered", lambda m: ~F.exists("exact", lambda e: (e["start"] < m["end"]) & (m["start"] < e["end"])))
     tested = F.transform(free, lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), F.floor(F.log2(F.length(m["match"]))).cast("int").alias("length"),
         F.ceil(-F.log(randomness(m["match"])) * STEPS_PER_E).cast("int").alias("step")))
