@@ -15,9 +15,16 @@ from crashscope.llm.simhash import near_duplicates
 from crashscope.operators import kept
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a ``key`` of id and text, which is never null and tells texts that share an id apart."""
+    return docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("print")))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents without the dropped ones, whose ids are stored first: few enough, they are broadcast."""
-    return docs.join(kept(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+    """Keyed documents without the dropped ones, whose keys are stored first: few enough, they are broadcast."""
+    dropped = kept(dropped.select(F.col("key.doc_id").alias("_id"), F.col("key.print").alias("_print")).distinct(), "dropped")
+    same = (F.xxhash64("text") == F.col("_print")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return docs.join(dropped, same, "left_anti").drop("key")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -28,17 +35,23 @@ def good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    docs = _keyed(docs)
+    found = kept(exact_duplicates(docs, "key"), "copies")
+    single = _without(docs, found.where("group_size > 1"))
+    repeated = kept(found.where("kept and group_size > 1").select(F.col("key").alias("_key")).distinct(), "repeated")
+    return single.unionByName(docs.join(repeated, F.col("key") == F.col("_key"), "left_semi").dropDuplicates(["key"]).drop("key"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group whose SimHash fingerprints are linked by close pairs."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    docs = _keyed(docs)
+    return _without(docs, near_duplicates(docs, "key").where("key != component_id"))
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return _without(docs, contaminated(docs, table(spark, source_dir, "benchmark")).where("contaminated"))
+    docs = _keyed(docs)
+    return _without(docs, contaminated(docs, table(spark, source_dir, "benchmark"), "key").where("contaminated"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
