@@ -1,0 +1,22 @@
+"""Places of rows in an order, for groups of any size."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from crashscope.operators import kept
+
+
+def numbered(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``df`` with each row's ``place`` in its group, from 0 on, and the group's ``size``.
+
+    Rows are dealt to tasks by ranges of group and order, so a large group spans many tasks. Each task
+    counts on from its first row, and a table with one row per group and task tells how many rows of
+    the group come before.
+    """
+    keys = [group, *order]
+    laid = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id())
+    laid = kept(laid, "ordered").withColumn("_part", F.shiftright("_row", 33))
+    whole, earlier = Window.partitionBy(group), Window.partitionBy(group).orderBy("_part")
+    runs = laid.groupBy(group, "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_n")).select(
+        group, "_part", (F.sum("_n").over(earlier) - F.col("_n") - F.col("_first")).alias("_shift"), F.sum("_n").over(whole).alias("size"))
+    return laid.join(runs, [group, "_part"]).select(*df.columns, (F.col("_row") + F.col("_shift")).alias("place"), "size")

@@ -4,12 +4,16 @@ Each function takes a session and the folder that holds ``<table>.parquet`` and
 document or page.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashscope.llm.decontaminate import contaminated
 from crashscope.llm.exact_dedup import exact_duplicates
+from crashscope.llm.language import language_model, language_of
 from crashscope.llm.line_dedup import unique_lines
+from crashscope.llm.merkle import merkle_manifest
 from crashscope.llm.mixing import mix, weighted_targets
 from crashscope.llm.page_text import main_text
 from crashscope.llm.pii import personal_data
@@ -122,3 +126,22 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passwords, keys and other random strings in each document."""
     found = secrets(table(spark, source_dir, "documents"))
     return _digest(found, "doc_id", ["assign", "access", "hex"], by_kind=False)
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hash trees over the documents, and which documents still match them after a copy lost its capitals.
+
+    The copy stands for a damaged one: in about a third of the documents, A-Z became lower-case.
+    """
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    observed = {"text": F.when(damaged, lowered).otherwise(F.col("text"))}
+    return merkle_manifest(table(spark, source_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], observed)
+
+
+def document_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's language, learned from the two in three documents that aren't held out."""
+    docs = table(spark, source_dir, "documents")
+    unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    found = docs.select("doc_id", unseen.alias("held_out"), language_of(F.col("text"), language_model(docs.where(~unseen))).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
