@@ -17,6 +17,7 @@ from crashscope.llm.merkle import merkle_manifest
 from crashscope.llm.mixing import mix, weighted_targets
 from crashscope.llm.page_text import main_text
 from crashscope.llm.pii import personal_data
+from crashscope.llm.prefix_trie import conversation_trie
 from crashscope.llm.quality import quality_model, quality_score
 from crashscope.llm.secret_scan import secrets
 from crashscope.llm.simhash import near_duplicates
@@ -145,3 +146,13 @@ def document_language(spark: SparkSession, source_dir: str) -> DataFrame:
     unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     found = docs.select("doc_id", unseen.alias("held_out"), language_of(F.col("text"), language_model(docs.where(~unseen))).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def conversation_prefixes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The beginnings that conversations share, when each starts like the first conversation of its hundred.
+
+    How many turns it takes from there, up to five, follows from a hash of its id.
+    """
+    turns = table(spark, source_dir, "conversations")
+    head = lambda conv: F.crc32(conv.cast("string").cast("binary")) % 6
+    return conversation_trie(turns, lambda conv: conv - conv % 100, head)
