@@ -33,6 +33,19 @@ def parse_wall_clock(text) -> Column:
     return F.when(c.rlike(_WALL_CLOCK), c.try_cast("timestamp_ntz"))
 
 
+def parse_wall_clock_seconds(text) -> Column:
+    """Like :func:`parse_wall_clock`, with a fraction of a second dropped."""
+    c = col(text)
+    return F.when(c.rlike(_WALL_CLOCK), F.substring(c, 1, 19).try_cast("timestamp_ntz"))
+
+
+def wall_clock_number(ts) -> Column:
+    """Seconds of a wall-clock time since 1970 as an exact decimal, without time zones."""
+    c = col(ts)
+    days = F.date_diff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("decimal(18,6)")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.date_part(F.lit("SECOND"), c)
+
+
 def parse_12h_timestamp(text) -> Column:
     """``MM/dd/yyyy hh:mm:ss AM|PM`` (12 AM is hour 0) as TIMESTAMP_NTZ, else NULL.
 

@@ -44,18 +44,21 @@ def first_rows(df: DataFrame, n: int, ts: str, tie: str) -> DataFrame:
 
     The rows come back unsorted. Counts per day, and then per second of one day, tell in which second
     the n-th row falls. All earlier rows are kept where they are, and only that second's rows (or the
-    rows without ``ts``) are sorted to find the last ones.
+    rows without ``ts``) are sorted to find the last ones. Seconds are counted from the day's start, so
+    a wall-clock ``ts`` gives the same rows in every time zone.
     """
-    day, second = F.to_date(ts), F.date_trunc("second", F.col(ts)).cast("timestamp_ntz")
+    day, second = F.to_date(ts), F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
     last_day, before = _group_of_row(df, day, n)
     if before is None:
         return df
     if last_day is None:
         earlier, edge = F.col(ts).isNotNull(), F.col(ts).isNull()
     else:
-        last_second, within = _group_of_row(df.where(day == F.lit(last_day)), second, n - before)
+        on_last_day = day == F.lit(last_day)
+        last_second, within = _group_of_row(df.where(on_last_day), second, n - before)
         before += within
-        earlier, edge = second < F.lit(last_second), second == F.lit(last_second)
+        earlier = (day < F.lit(last_day)) | (on_last_day & (second < last_second))
+        edge = on_last_day & (second == last_second)
     rest = df.where(edge).orderBy(F.asc_nulls_last(ts), F.asc_nulls_first(tie)).limit(n - before)
     return df.where(earlier).unionAll(rest)
 

@@ -3,15 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashscope.functions.dates import wall_clock_number
 from crashscope.sources.readers import load_us
 
 
-def _seconds(ts: str) -> Column:
-    """Seconds of a wall-clock time since 1970, without time zones."""
-    days = F.date_diff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("decimal(18,6)")
-    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.expr(f"extract(second from {ts})")
-
-
 def secondary_crashes(spark: SparkSession, source_dir: str, minutes: int = 60, degrees: float = 0.01) -> DataFrame:
     """Crashes per state, and how many of them follow another crash within ``minutes`` and ``degrees``.
 
@@ -20,7 +15,7 @@ def secondary_crashes(spark: SparkSession, source_dir: str, minutes: int = 60, d
     pairs are listed.
     """
     us = load_us(spark, source_dir).where("start_ts is not null and start_lat is not null and start_lng is not null")
-    crashes = us.select("id", "state", "start_lat", "start_lng", _seconds("start_ts").alias("at"))
+    crashes = us.select("id", "state", "start_lat", "start_lng", wall_clock_number("start_ts").alias("at"))
     width, reach, period = 3 * degrees, 1.01 * degrees, 60 * minutes
 
     def cells(column: str) -> Column:

@@ -1,6 +1,6 @@
 """Query names and the library functions that answer them, for the tests."""
 
-from crashscope.plans import chicago, deliveries, nyc, reports, storage, tables, us, us_hotspots, us_secondary, us_trends, us_yearly
+from crashscope.plans import chicago, deliveries, nyc, reports, storage, tables, us, us_hotspots, us_live, us_secondary, us_trends, us_weather, us_yearly
 
 QUERIES = {
     "report_us": reports.report_us,
@@ -142,4 +142,6 @@ QUERIES = {
     "quarantine_unreadable_times": deliveries.unreadable_times,
     "us_hotspot_areas": us_hotspots.hotspot_areas,
     "us_secondary_crashes": us_secondary.secondary_crashes,
+    "us_live_rankings": us_live.live_rankings,
+    "us_weather_filled": us_weather.weather_filled,
 }

@@ -66,7 +66,7 @@ def test_degenerate_tables(spark, edge_source, name):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_empty_tables(spark, empty_source, name):
     rows = QUERIES[name](spark, empty_source).collect()
-    if name.startswith("report_") and name != "report_us_yearly":
+    if name in {"report_us", "report_us_full", "report_chicago", "report_nyc"}:
         shape = {r["item"]: r["value"] for r in rows if r["section"] == "shape"}
         assert shape["rows"] == 0
 

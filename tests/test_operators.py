@@ -3,6 +3,7 @@
 import collections
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashscope.functions.binning import equal_width_bin, equal_width_label
@@ -154,3 +155,19 @@ def test_rank_within_groups_keeps_the_null_group(spark):
     ranked = rank_by_count(spark.createDataFrame(rows, "year int, state string, crash_count bigint"), per=["year"])
     found = {(r["year"], r["state"]): r["rank"] for r in ranked.collect()}
     assert found == {(None, "a"): 1, (None, "b"): 1, (None, "c"): 3, (2020, "a"): 1}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Chicago", "Asia/Kolkata"])
+def test_first_rows_in_any_time_zone(spark, zone):
+    # 02:00 to 03:00 on 2022-03-13 doesn't exist in Chicago.
+    times = ["2022-03-12 23:59:59", "2022-03-13 01:59:59", "2022-03-13 02:30:00.5", "2022-03-13 02:30:00.25", "2022-03-13 03:30:00", "2022-03-14 00:00:00"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([*times, None])], "id int, text string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        started = rows.withColumn("ts", F.col("text").cast("timestamp_ntz"))
+        found = [sorted(r.id for r in first_rows(started, n, "ts", "id").collect()) for n in range(1, 8)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    order = [0, 1, 3, 2, 4, 5, 6]
+    assert found == [sorted(order[:n]) for n in range(1, 8)]
