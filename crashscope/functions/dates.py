@@ -79,6 +79,12 @@ def clock_hour(text) -> Column:
     return F.when(c.rlike(_CLOCK) & (hour <= 23), hour)
 
 
+def clock_seconds(text) -> Column:
+    """Seconds since midnight of ``H:mm`` or ``H:mm:ss`` text, else NULL."""
+    parts = F.split(col(text), ":")
+    return clock_hour(text) * 3600 + parts[1].try_cast("int") * 60 + F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(0))
+
+
 def year_text(text) -> Column:
     """Characters 7-10 of a date text, unparsed: the year of ``MM/dd/yyyy`` when well formed."""
     return F.substring(col(text), 7, 4)

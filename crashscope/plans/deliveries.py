@@ -34,12 +34,12 @@ def _crashes(df: DataFrame, source: str, ident: str, day, hour, lat: str, lng: s
         F.col(lat).alias("latitude"), F.col(lng).alias("longitude"), casualties.cast("double").alias("casualties"))
 
 
-def crash_master(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
-    """All crashes of the four deliveries in one stored table, corrected and without repeats.
+def current_rows(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The loaded US, Chicago and New York rows that stand after all deliveries.
 
     A delivered US crash replaces the rows stored under its id, amended Chicago records replace the
     ones they amend, and New York crashes that differ in their number only are one crash, under the
-    smallest number. The table is written to ``path``, a new folder by default, and read back.
+    smallest number.
     """
     delivered = read_table(spark, source_dir, "us_crash_delivery")
     stored = read_table(spark, source_dir, "us_crashes")
@@ -52,7 +52,16 @@ def crash_master(spark: SparkSession, source_dir: str, path: str | None = None)
 
     nyc = load_nyc(spark, source_dir)
     nyc = nyc.groupBy([c for c in nyc.columns if c != "collision_id"]).agg(F.min("collision_id").alias("collision_id"))
+    return us, chicago, nyc
 
+
+def crash_master(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """All crashes of the four deliveries in one stored table, corrected and without repeats.
+
+    It holds what :func:`current_rows` keeps. The table is written to ``path``, a new folder by default,
+    and read back.
+    """
+    us, chicago, nyc = current_rows(spark, source_dir)
     parts = [
         _crashes(us, "us", "id", "start_ts", F.hour("start_ts"), "start_lat", "start_lng", F.lit(None)),
         _crashes(chicago, "chicago", "crash_record_id", "crash_ts", "crash_hour", "latitude", "longitude", F.col("injuries_total")),
