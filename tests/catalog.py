@@ -1,6 +1,9 @@
 """Query names and the library functions that answer them, for the tests."""
 
-from crashscope.plans import chicago, deliveries, nyc, reports, storage, tables, us, us_hotspots, us_live, us_secondary, us_trends, us_weather, us_yearly
+from crashscope.plans import (
+    chicago, crash_register, deliveries, nyc, reports, storage, tables, us, us_days, us_hotspots, us_live, us_secondary, us_severity, us_tiles,
+    us_trends, us_weather, us_yearly,
+)
 
 QUERIES = {
     "report_us": reports.report_us,
@@ -144,4 +147,9 @@ QUERIES = {
     "us_secondary_crashes": us_secondary.secondary_crashes,
     "us_live_rankings": us_live.live_rankings,
     "us_weather_filled": us_weather.weather_filled,
+    "us_unusual_days": us_days.unusual_days,
+    "us_clearance_times": us_days.clearance_times,
+    "us_map_tiles": us_tiles.map_tiles,
+    "us_severity_factors": us_severity.severity_factors,
+    "crash_register": crash_register.crash_register,
 }
