@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashscope.llm.common import ASCII_LOWER, field, utf8
+from crashscope.llm.key_filter import key_filter
 from crashscope.operators import kept
 
 MESSAGE_PRINTS = 64
@@ -120,14 +121,15 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     both id and text are one document: all share its decision. Null ids lose to any other id; a
     group of null ids only keeps all its rows. An empty table gives an empty result.
 
-    Only the texts of documents whose fingerprint occurs elsewhere are moved, and equal ones merge
-    before they are. They are compared byte for byte; should two different texts ever have one
+    Only the texts of documents whose fingerprint occurs elsewhere are moved, and a few others that
+    pass :func:`key_filter`. Equal ones merge before they are. They are compared byte for byte; should two different texts ever have one
     SHA-256 digest, the job stops rather than merge them.
     """
     digests = kept(_digests(docs, id_column, text_column, False), "digests")
     marked = kept(suspects(digests, digests.count()), "suspects")
     chosen = kept(marked.where("suspect").select(F.col("id").alias("_suspect")).distinct(), "chosen")
-    texts = docs.select(id_column, text_column).join(
+    suspected = key_filter(chosen.select(F.xxhash64("_suspect").alias("hash")))
+    texts = docs.select(id_column, text_column).where(suspected(F.xxhash64(id_column))).join(
         chosen, F.col(id_column).eqNullSafe(F.col("_suspect")), "left_semi")
     equal = _digests(texts, id_column, text_column, True).groupBy("digest", "normal").agg(
         F.max("id").alias("keep_id"), F.count("*").alias("size"))

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashscope.llm.common import field
-from crashscope.llm.ordered import numbered
-from crashscope.operators import kept
+from crashscope.operators import kept, numbered
 
 FANOUT = 8
 BLOCK_LEVELS = 4

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from crashscope.llm.ordered import numbered, running
-from crashscope.operators import kept
+from crashscope.operators import kept, numbered, running
 
 #: A fingerprint is a sum modulo this prime, small enough for the sum over a conversation to fit a decimal number.
 PRIME = 2**89 - 1

@@ -3,10 +3,8 @@ import random
 import zlib
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
-from crashscope.llm import ordered
 from crashscope.llm.prefix_trie import conversation_trie
 
 SCHEMA = "conv_id long, turn long, role string, text string, node string, first string"
@@ -60,14 +58,3 @@ def test_repeated_turns_missing_ids_and_empty_table(spark):
     rows = [(1, 0, "u", "a"), (1, 0, "u", "a"), (2, 0, "u", "a"), (2, None, "u", "a"), (3, 1, "u", "b" * 200_000)]
     assert trie(spark, [*rows, (None, 0, "u", "lost")]) == plain_trie(rows, lambda c: c, lambda c: 0)
     assert trie(spark, []) == []
-
-
-@pytest.mark.parametrize("block", [3, 1 << 16])
-def test_running_totals_of_a_large_group(spark, block):
-    rows = spark.range(500).select(F.when(F.col("id") < 400, 0).otherwise(F.col("id") % 5).alias("g"), (F.col("id") * 37 % 500).alias("v"))
-    found = ordered.running(ordered.numbered(rows.repartition(7), "g", ["v"]), "g", {"upto": F.col("v")}, block).collect()
-    groups = defaultdict(list)
-    for row in sorted(rows.collect()):
-        groups[row.g].append(row.v)
-    assert {(r.g, r.v, r.place, r.size, r.upto) for r in found} == {
-        (g, v, i, len(vs), sum(vs[: i + 1])) for g, vs in groups.items() for i, v in enumerate(vs)}
