@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crashscope.llm.decontaminate import contaminated
 from crashscope.llm.exact_dedup import exact_duplicates
+from crashscope.llm.key_filter import key_filter
 from crashscope.llm.quality import quality_model, quality_score
 from crashscope.llm.queries import QUALITY_THRESHOLD, held_out, mixed, table
 from crashscope.llm.simhash import near_duplicates
@@ -20,11 +21,17 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("print")))
 
 
+def _split(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keyed documents that are surely not among ``keys``, which stay where they are, and the few others."""
+    maybe = key_filter(keys.select(F.xxhash64("key").alias("hash")))(F.xxhash64("key"))
+    return docs.where(~maybe), docs.where(maybe)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Keyed documents without the dropped ones, whose keys are stored first: few enough, they are broadcast."""
-    dropped = kept(dropped.select(F.col("key.doc_id").alias("_id"), F.col("key.print").alias("_print")).distinct(), "dropped")
-    same = (F.xxhash64("text") == F.col("_print")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    return docs.join(dropped, same, "left_anti").drop("key")
+    """Keyed documents without those whose keys are dropped. Only texts that may be dropped are moved."""
+    dropped = kept(dropped.select("key").distinct(), "dropped")
+    rest, maybe = _split(docs, dropped)
+    return rest.unionByName(maybe.join(dropped, "key", "left_anti")).drop("key")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -36,10 +43,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 def exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     docs = _keyed(docs)
-    found = kept(exact_duplicates(docs, "key"), "copies")
-    single = _without(docs, found.where("group_size > 1"))
-    repeated = kept(found.where("kept and group_size > 1").select(F.col("key").alias("_key")).distinct(), "repeated")
-    return single.unionByName(docs.join(repeated, F.col("key") == F.col("_key"), "left_semi").dropDuplicates(["key"]).drop("key"))
+    found = exact_duplicates(docs, "key").where("group_size > 1")
+    repeated = kept(found.select("key", F.col("kept").alias("stays")).distinct(), "repeated")
+    rest, maybe = _split(docs, repeated)
+    staying = maybe.join(repeated, "key", "left").where(F.coalesce("stays", F.lit(True))).drop("stays")
+    return rest.unionByName(staying.dropDuplicates(["key"])).drop("key")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
