@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashscope.llm.common import ASCII_LOWER, field, utf8
-from crashscope.llm.key_filter import key_filter
+from crashscope.llm.key_filter import KeyFilter, key_filter
 from crashscope.operators import kept
 
 MESSAGE_PRINTS = 64
@@ -43,19 +43,22 @@ def golomb_decode(message: bytes, count: int, shift: int) -> np.ndarray:
     return np.cumsum(gaps + rests.sum(axis=1, dtype=np.uint64), dtype=np.uint64)
 
 
-def _digests(docs: DataFrame, id_column: str, text_column: str, with_text: bool) -> DataFrame:
-    """``(id, digest)`` of every normalised text, and the text itself if asked for."""
+def _digests(docs: DataFrame, id_column: str, text_column: str, wanted: KeyFilter | None = None) -> DataFrame:
+    """``(id, digest)`` of every normalised text; with ``wanted``, only of ids that pass it, and with the text itself."""
+    columns = [id_column, text_column] + ([wanted.place(F.xxhash64(id_column)).alias("place")] if wanted else [])
 
     def batches(parts):
         for part in parts:
+            if wanted:
+                part = part.filter(wanted.passes(part.column(2)))
             texts = [text.translate(ASCII_LOWER) for text in utf8(part.column(1))]
-            columns = [part.column(0), pa.array([hashlib.sha256(text).digest() for text in texts], pa.binary())]
-            if with_text:
-                columns.append(pa.array(texts, pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "normal"][: len(columns)])
+            found = [part.column(0), pa.array([hashlib.sha256(text).digest() for text in texts], pa.binary())]
+            if wanted:
+                found.append(pa.array(texts, pa.binary()))
+            yield pa.RecordBatch.from_arrays(found, ["id", "digest", "normal"][: len(found)])
 
-    schema = f"{field(docs, id_column, 'id')}, digest binary" + ", normal binary" * with_text
-    return docs.select(id_column, text_column).mapInArrow(batches, schema)
+    schema = f"{field(docs, id_column, 'id')}, digest binary" + ", normal binary" * bool(wanted)
+    return docs.select(*columns).mapInArrow(batches, schema)
 
 
 def suspects(digests: DataFrame, count: int) -> DataFrame:
@@ -125,13 +128,12 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     pass :func:`key_filter`. Equal ones merge before they are. They are compared byte for byte; should two different texts ever have one
     SHA-256 digest, the job stops rather than merge them.
     """
-    digests = kept(_digests(docs, id_column, text_column, False), "digests")
+    digests = kept(_digests(docs, id_column, text_column), "digests")
     marked = kept(suspects(digests, digests.count()), "suspects")
     chosen = kept(marked.where("suspect").select(F.col("id").alias("_suspect")).distinct(), "chosen")
-    suspected = key_filter(chosen.select(F.xxhash64("_suspect").alias("hash")))
-    texts = docs.select(id_column, text_column).where(suspected(F.xxhash64(id_column))).join(
-        chosen, F.col(id_column).eqNullSafe(F.col("_suspect")), "left_semi")
-    equal = _digests(texts, id_column, text_column, True).groupBy("digest", "normal").agg(
+    texts = _digests(docs, id_column, text_column, key_filter(chosen.select(F.xxhash64("_suspect").alias("hash"))))
+    texts = texts.join(chosen, F.col("id").eqNullSafe(F.col("_suspect")), "left_semi")
+    equal = texts.groupBy("digest", "normal").agg(
         F.max("id").alias("keep_id"), F.count("*").alias("size"))
     clash = F.when(F.count("*") > 1, F.raise_error(F.lit("two different texts have one SHA-256 digest")))
     groups = equal.groupBy("digest").agg(

@@ -1,9 +1,10 @@
 """A small test for whether a row's key may be among many others, so that most rows need no join."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -11,12 +12,32 @@ from pyspark.sql.types import BooleanType
 PAGE_BITS = 1 << 15
 
 
-def key_filter(keys: DataFrame, key_bits: int = 32, most_pages: int = 1 << 14) -> Callable[[Column], Column]:
+@dataclass
+class KeyFilter:
+    """A bitmap that every task gets, with a bit for each place that a known hash has."""
+
+    bitmap: Broadcast
+    size: int
+
+    def place(self, hashed: Column) -> Column:
+        return F.pmod(hashed, F.lit(self.size))
+
+    def passes(self, places: pa.Array) -> pa.Array:
+        """Which of these places are taken, for use within a task."""
+        places = places.to_numpy(zero_copy_only=False)
+        return pa.array(self.bitmap.value[places >> 3] >> (places & 7) & 1 == 1)
+
+    def test(self, hashed: Column) -> Column:
+        """The same as a column of a hash."""
+        return F.arrow_udf(self.passes, BooleanType())(self.place(hashed))
+
+
+def key_filter(keys: DataFrame, key_bits: int = 32, most_pages: int = 1 << 14) -> KeyFilter:
     """A test that passes all hashes in the one column of ``keys``, and about one in ``key_bits`` others.
 
-    The hashes are entered in a bitmap of ``key_bits`` bits for each, which every task gets. It has at
-    most ``most_pages`` pages of 4 KB (64 MB), so with over 16 million keys more and more other hashes
-    pass. What passes still has to be joined with the keys.
+    The bitmap has ``key_bits`` bits for each hash but at most ``most_pages`` pages of 4 KB (64 MB), so
+    with over 16 million keys more and more other hashes pass. What passes still has to be joined with
+    the keys.
     """
     (name,) = keys.columns
     pages = min(most_pages, max(1, -(-keys.count() * key_bits // PAGE_BITS)))
@@ -26,11 +47,4 @@ def key_filter(keys: DataFrame, key_bits: int = 32, most_pages: int = 1 << 14) -
     bitmap = np.zeros((pages, PAGE_BITS // 8), np.uint8)
     for row in found:
         bitmap[row["page"]] = np.frombuffer(row["bits"], np.uint8)
-    shared = keys.sparkSession.sparkContext.broadcast(bitmap.ravel())
-
-    @F.arrow_udf(BooleanType())
-    def passes(places: pa.Array) -> pa.Array:
-        places = places.to_numpy(zero_copy_only=False)
-        return pa.array(shared.value[places >> 3] >> (places & 7) & 1 == 1)
-
-    return lambda hashed: passes(F.pmod(hashed, F.lit(pages * PAGE_BITS)))
+    return KeyFilter(keys.sparkSession.sparkContext.broadcast(bitmap.ravel()), pages * PAGE_BITS)
