@@ -23,7 +23,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _split(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keyed documents that are surely not among ``keys``, which stay where they are, and the few others."""
-    maybe = key_filter(keys.select(F.xxhash64("key").alias("hash")))(F.xxhash64("key"))
+    maybe = key_filter(keys.select(F.xxhash64("key").alias("hash"))).test(F.xxhash64("key"))
     return docs.where(~maybe), docs.where(maybe)
 
 
