@@ -62,7 +62,7 @@ def emails(text: str) -> list[tuple[int, int]]:
 def exact_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of the exact forms, leftmost and without overlap within a kind."""
     spans = [("email", start, end) for start, end in emails(text)]
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) <= 255 for part in m[0].split("."))]
     spans += [("card", *m.span()) for m in CARD.finditer(text) if 13 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]
     return spans + [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
 
@@ -114,10 +114,11 @@ def training_windows(texts: list[str], seed: int, copies: int = 6) -> tuple[np.n
 
 
 def train(docs: DataFrame, text_column: str, sample: int, steps: int, seed: int) -> Tagger | None:
-    """A tagger trained on the surroundings of the first digit or at sign of ``sample`` documents."""
+    """A tagger trained on the surroundings of the first digit or at sign of ``sample`` texts, drawn by a hash."""
     place = F.regexp_instr(text_column, F.lit("[0-9@]"))
     around = F.substring(F.col(text_column), F.greatest(F.lit(1), place - 60), F.lit(160))
-    texts = sorted(row[0] for row in docs.where(F.col(text_column).rlike("[0-9@]")).select(around).limit(sample).collect())
+    found = docs.where(F.col(text_column).rlike("[0-9@]")).select(around.alias("around"))
+    texts = sorted(row[0] for row in found.orderBy(F.xxhash64("around"), "around").limit(sample).collect())
     windows, tags = training_windows(texts, seed)
     return Tagger(len(KINDS) + 1, seed=seed).fit(windows, tags, steps, batch=48, seed=seed) if len(windows) else None
 

@@ -53,3 +53,9 @@ def test_requirements_of_each_kind():
     assert holds("email", "joe @ mail dot example") and not holds("email", "joe at home")
     assert holds("ip", "10[.]0[.]0[.]1") and not holds("ip", "10 . 0 . 0 . 999")
     assert not holds("card", "1234 5678") and holds("phone", "555 123 4567")
+
+
+def test_very_long_runs_of_zeros():
+    zeros = "0" * 5000
+    assert [kind for kind, _, _ in exact_spans(f"{zeros}1.2.3.{zeros}255")] == ["ip"]
+    assert exact_spans(f"{zeros}256.2.3.4") == []
