@@ -10,7 +10,6 @@ from crashscope.operators import kept
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICES = 4096
-MAX_PATTERNS = 100_000
 
 
 def cheapest_flow(capacity: dict, quota: dict, repeats: int) -> dict:
@@ -99,8 +98,8 @@ def mix(docs: DataFrame, targets: Callable[[dict], dict], id_column: str = "doc_
     exactly its words. The same rows and seed give the same mix, however the rows are split; repeated
     rows are drawn next to each other. An empty table gives an empty result.
 
-    Only one sum for each pattern reaches the driver. Patterns come from named sources; above
-    ``MAX_PATTERNS`` of them the job stops.
+    Only one sum for each pattern reaches the driver, so its memory must hold the combinations of sources
+    that occur, however many documents there are.
     """
     given = F.array("source") if sources is None else sources
     # Keys are "=" and the name, and "~" for null, so that null sorts last.
@@ -110,9 +109,7 @@ def mix(docs: DataFrame, targets: Callable[[dict], dict], id_column: str = "doc_
         F.col(id_column).alias("id"), keys.alias("pattern"),
         F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), id_column, text_column).alias("draw")), "sized")
-    rows = sized.groupBy("pattern").agg(F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} combinations of sources")
+    rows = sized.groupBy("pattern").agg(F.sum("size").alias("size")).collect()
     capacity = {tuple(row["pattern"]): row["size"] for row in rows}
     words: dict = defaultdict(int)
     for pattern, size in capacity.items():

@@ -39,3 +39,9 @@ def test_documents_of_several_sources(documents):
     docs = documents([(1, "a b c d", "x,y"), (2, "a b", "x"), (3, "a b", "")])
     found = mix(docs, lambda sizes: {"x": 2, "y": 4}, sources=F.filter(F.split("source", ","), lambda s: s != "")).collect()
     assert {r.doc_id: r.taken for r in found} == {1: 4, 2: 2, 3: 0}
+
+
+def test_very_many_sources(spark):
+    docs = spark.range(100_001).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"), F.col("id").cast("string").alias("source"))
+    found = mix(docs, lambda sizes: {source: 3 for source in sizes})
+    assert found.agg(F.count("*"), F.sum("taken")).first() == (100_001, 300_003)
