@@ -79,23 +79,25 @@ def unique_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     pair in 1,000 is missed.
 
     A null text has no lines and stays null. Repeated rows are one document, which keeps its lines in
-    each copy, and so are rows that share an id. A null id counts as the smallest. An empty table gives
-    an empty result.
+    each copy; different texts that share an id, or have none, are documents of their own. A null id
+    counts as the smallest. An empty table gives an empty result.
     """
-    split = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("number", "raw"))
-    plain = split.select("id", "number", F.lower(F.trim("raw")).alias("plain")).where("plain != ''")
-    nodes = plain.select("id", "number", F.unhex(F.md5("plain")).alias("node"), F.col("plain").alias("line"))
+    split = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("print"), F.posexplode(F.split(text_column, "\n")).alias("number", "raw"))
+    plain = split.select("id", "print", "number", F.lower(F.trim("raw")).alias("plain")).where("plain != ''")
+    nodes = plain.select("id", "print", "number", F.unhex(F.md5("plain")).alias("node"), F.col("plain").alias("line"))
     groups = similar_lines(nodes.select("node", "line"), similarity, width, bands, rows)
-    place = F.struct("id", "number")
+    place = F.struct("id", "number", "print")
     placed = kept(nodes.drop("line"), "places")
     counted = placed.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     grouped = counted.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = grouped.groupBy("root").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).where("n > 1")
     repeated = grouped.select("node", "root").join(firsts, "root").select("node", "keep")
     removed = placed.join(repeated, "node").where(~place.eqNullSafe(F.col("keep")))
-    removed = removed.groupBy("id").agg(F.collect_set("number").alias("removed")).withColumnRenamed("id", "_id")
+    removed = removed.groupBy(F.col("id").alias("_id"), F.col("print").alias("_print")).agg(F.collect_set("number").alias("removed"))
     lines = F.split(text_column, "\n")
     gone = F.coalesce("removed", F.array().cast("array<int>"))
-    stay = F.filter(lines, lambda line, i: ~F.array_contains(gone, i))
-    return docs.select(id_column, text_column).join(removed, F.col(id_column).eqNullSafe(F.col("_id")), "left").select(
-        id_column, F.array_join(stay, "\n").alias("text"), F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.size(gone).alias("n_removed"))
+    stay = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i))
+    same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text_column) == F.col("_print"))
+    return docs.select(id_column, text_column).join(removed, same, "left").select(
+        id_column, F.when(F.col(text_column).isNotNull(), F.array_join(stay, "\n")).alias("text"),
+        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.size(gone).alias("n_removed"))

@@ -60,3 +60,9 @@ def test_short_similar_lines_are_found_as_often_as_promised(documents):
     found = [r.doc_id for r in unique_lines(documents(rows)).where("n_removed = 1").collect()]
     assert sum(i < 3000 for i in found) >= 2975
     assert sum(i >= 3000 for i in found) >= 2975
+
+
+def test_different_texts_that_share_an_id_keep_their_lines(documents):
+    rows = [(7, "repeated line\nonly here", "s"), (7, "a text of its own", "s"), (None, "repeated line", "s"), (None, "no id either\nrepeated line", "s"), (8, "repeated line\nlast", "s")]
+    found = sorted(r.text for r in unique_lines(documents(rows)).collect())
+    assert found == ["a text of its own", "last", "no id either", "only here", "repeated line"]
