@@ -17,6 +17,8 @@ MARKS = set(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies dialog disqus footer menu modal nav navbar navigation newsletter notice "
     "popup promo related respond search share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: First words of names that describe a page's layout (has-sidebar), and last words of names of content (search-results).
+LAYOUT, CONTENT = set("has is no with without".split()), set("article body content main post results text".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = set(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 "
@@ -32,6 +34,12 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _marks_furniture(value: str) -> bool:
+    """Whether one of the names in a class, id or role is that of page furniture."""
+    names = [re.findall("[a-z]+", name) for name in value.lower().split()]
+    return any(MARKS & set(words) and words[0] not in LAYOUT and words[-1] not in CONTENT for words in names)
+
+
 class _Page(HTMLParser):
     """Collects a page's text blocks, each with the hashes of the elements around it."""
 
@@ -44,9 +52,12 @@ class _Page(HTMLParser):
         self.has_article = False
 
     def end_block(self):
+        """End the block of text that is being read, unless the parser is in furniture within it."""
+        if self.open[-1][1]:
+            return
         text = SPACE.sub(" ", "".join(self.words)).strip()
         self.words = []
-        if text and not self.open[-1][1]:
+        if text:
             self.open[-1][3].update(text.encode("utf-8", "replace"))
             self.blocks.append((text, [], self.open[-1][2]))
 
@@ -58,15 +69,15 @@ class _Page(HTMLParser):
                 if self.open[depth][0] in closed:
                     self.close_from(depth)
                     break
-                if self.open[depth][0] in BLOCK:
+                if self.open[depth][0] in BLOCK | FURNITURE:
                     break
         if tag in VOID:
             self.words.append(" " if tag == "br" else "")
             return
-        marks = {word for name, value in attrs if value and name in ("class", "id", "role") for word in re.split(r"[^a-z]+", value.lower())}
         within = self.open[-1][2] or tag in ("article", "main")
         hidden = any(name == "hidden" or (name, value) == ("aria-hidden", "true") for name, value in attrs)
-        marked = bool(marks & MARKS) and tag not in ("html", "body", "article", "main")
+        marked = tag not in ("html", "body", "article", "main") and any(
+            _marks_furniture(value) for name, value in attrs if value and name in ("class", "id", "role"))
         out = self.open[-1][1] or tag in FURNITURE or tag == "header" and not within or marked or hidden
         self.has_article |= within and not out
         self.open.append([tag, out, within, xxhash.xxh64(tag.encode()), len(self.blocks)])

@@ -1,3 +1,5 @@
+import pytest
+
 from crashscope.llm.page_text import main_text, text_blocks
 
 PAGE = """<!doctype html><html><head><title>T</title><script>var a="</p>";</script></head><body><header>Site</header>
@@ -16,6 +18,19 @@ def test_broken_and_empty_pages():
     assert [t for t, _ in text_blocks("<p>one<p>two</i></article> <b>three")] == ["one", "two", "three"]
 
 
+@pytest.mark.parametrize("html, texts", [
+    ("<p>Read this <svg><title>icon</title></svg> more text</p>", ["Read this more text"]),
+    ("<p>Press <button><div>Go</div></button> now<p>next", ["Press now", "next"]),
+    ("<p>one <noscript><p>Turn scripts on</p></noscript>two</p>", ["one two"]),
+    ("<div>one <select><option>x<option>y</select> two<div class=ad>Buy</div>three</div>", ["one two", "three"]),
+    ("<p class=ad>Buy<p>text", ["text"]),
+    ('<div class="content has-sidebar"><p>text</p><div class="left-sidebar">more</div></div>', ["text"]),
+    ('<div id="search-results"><p>found</p></div><form id="search">find</form>', ["found"]),
+])
+def test_furniture_within_text(html, texts):
+    assert [text for text, _ in text_blocks(html)] == texts
+
+
 def test_recurring_elements_go_and_copied_articles_stay(spark):
     body = lambda i: f"<article><p>Join our club today</p><p>This is the long text of article number {i}.</p></article>"
     rows = [(i, f"http://Host.example/{i}", body(i)) for i in range(30)]
