@@ -12,7 +12,7 @@ from crashscope.sources.readers import load_us, read_table
 
 def _median(values: Column) -> Column:
     """Median of an array of numbers; of an even number of values, the mean of the middle two."""
-    ordered, n = F.array_sort(values), F.size(values)
+    ordered, n = F.sort_array(values), F.size(values)
     return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
 
 
@@ -36,7 +36,8 @@ def unusual_days(spark: SparkSession, source_dir: str, weeks: int = 6, spreads:
         "state", "day", COUNT, F.concat(seen, F.array_repeat(F.lit(0).cast("bigint"), inside - F.size(seen))).alias("others"))
     expected = compared.where(F.size("others") > 0).withColumn("expected", _median(F.col("others")))
     deviation = _median(F.transform("others", lambda n: F.abs(n - F.col("expected"))))
-    found = expected.withColumn("spread", F.greatest(F.lit(1.0), F.sqrt("expected"), 1.4826 * deviation))
+    # Stored before the filter, which Spark would otherwise push below the medians and compute them again.
+    found = kept(expected.select("state", "day", COUNT, "expected", F.greatest(F.lit(1.0), F.sqrt("expected"), 1.4826 * deviation).alias("spread")), "judged")
     return found.where(F.col(COUNT) > F.col("expected") + spreads * F.col("spread")).select("state", "day", COUNT, "expected", "spread")
 
 
