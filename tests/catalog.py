@@ -1,7 +1,7 @@
 """Query names and the library functions that answer them, for the tests."""
 
 from crashscope.plans import (
-    chicago, crash_register, deliveries, nyc, reports, storage, tables, us, us_days, us_hotspots, us_live, us_secondary, us_severity, us_tiles,
+    chicago, crash_register, deliveries, nyc, nyc_places, reports, storage, tables, us, us_days, us_hotspots, us_live, us_secondary, us_severity, us_tiles,
     us_trends, us_weather, us_yearly,
 )
 
@@ -99,6 +99,8 @@ QUERIES = {
     "nyc_by_weekday_parsed": nyc.by_weekday_parsed,
     "nyc_by_hour_parsed": nyc.by_hour_parsed,
     "nyc_by_month": nyc.by_month,
+    "nyc_boroughs_completed": nyc_places.boroughs_completed,
+    "nyc_intersection_ranking": nyc_places.intersection_ranking,
     "us_states_heavy_rain": us.states_heavy_rain,
     "us_states_snow": us.states_snow,
     "us_states_mostly_cloudy": us.states_mostly_cloudy,
