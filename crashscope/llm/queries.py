@@ -22,6 +22,7 @@ from crashscope.llm.quality import quality_model, quality_score
 from crashscope.llm.secret_scan import secrets
 from crashscope.llm.simhash import near_duplicates
 from crashscope.llm.warc import read_pages, write_pages
+from crashscope.operators import kept
 from crashscope.session import fresh_dir
 
 QUALITY_THRESHOLD = 0.3
@@ -51,12 +52,13 @@ def archive_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     path = fresh_dir(spark, "archive")
     pages = table(spark, source_dir, "pages")
     write_pages(pages, path)
-    read = read_pages(spark, path).select(
+    read = kept(read_pages(spark, path).select(
         F.col("page_id").cast(pages.schema["page_id"].dataType), F.octet_length("payload").cast("long").alias("payload_bytes"),
-        "payload_digest", "record_type", F.col("refers_to").cast(pages.schema["page_id"].dataType))
-    first = read.where("record_type = 'response'").select(F.col("page_id").alias("first"), F.col("payload_bytes").alias("first_bytes"))
-    return read.join(first, F.col("refers_to") == F.col("first"), "left").select(
-        "page_id", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+        "payload_digest", "record_type", F.col("refers_to").cast(pages.schema["page_id"].dataType)), "records")
+    sizes = read.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("size")).distinct()
+    return read.join(sizes, ["refers_to", "payload_digest"], "left").select(
+        "page_id", F.coalesce("payload_bytes", "size").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
 
 
 def exact_document_copies(spark: SparkSession, source_dir: str) -> DataFrame:

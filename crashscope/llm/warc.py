@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import uuid
+from datetime import UTC, datetime
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -13,6 +15,7 @@ from crashscope.operators import kept
 
 VERSION = b"WARC/1.1\r\n"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
+URL_CHARACTERS = ":/?#[]@!$&'()*+,;=%~"
 PROFILE = b"http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -58,14 +61,22 @@ def record(headers: dict, block: bytes) -> bytes:
     return b"%b%bContent-Length: %d\r\n\r\n%b" % (VERSION, b"".join(lines), len(block), block)
 
 
-def page_records(page_id: str | None, url: str | None, payload: bytes, refers_to: bytes | None, segment_bytes: int):
+def escaped(text: str | None, safe: str = "") -> bytes | None:
+    return None if text is None else quote(text, safe=safe).encode()
+
+
+def new_id() -> bytes:
+    return b"<%b>" % uuid.uuid4().urn.encode()
+
+
+def page_records(page_id: str | None, url: str | None, payload: bytes, original: dict | None, date: bytes, segment_bytes: int):
     """The records of one page: a revisit, or a response and as many continuations as it takes."""
-    digest = sha1_base32(payload)
-    own = record_id(page_id, digest)
-    common = {b"WARC-Target-URI": url and quote(url, safe=":/?#[]@!$&'()*+,;=%~").encode(), b"WARC-Payload-Digest": b"sha1:" + digest.encode()}
-    if refers_to is not None:
-        yield record({b"WARC-Type": b"revisit", b"WARC-Record-ID": own, **common, b"WARC-Profile": PROFILE,
-                      b"WARC-Refers-To": record_id(refers_to, digest)}, b"")
+    own = new_id()
+    common = {b"WARC-Record-ID": own, b"WARC-Date": date, b"WARC-Target-URI": escaped(url, URL_CHARACTERS),
+              b"WARC-Payload-Digest": b"sha1:" + sha1_base32(payload).encode(), b"Page-ID": escaped(page_id)}
+    if original is not None:
+        yield record({b"WARC-Type": b"revisit", **common, b"WARC-Profile": PROFILE, b"WARC-Refers-To-Date": date,
+                      b"WARC-Refers-To-Target-URI": escaped(original["url"], URL_CHARACTERS), b"Refers-To-Page-ID": escaped(original["id"])}, b"")
         return
     block = HTTP + chunked(payload, segment_bytes)
     cuts = [0]
@@ -79,16 +90,12 @@ def page_records(page_id: str | None, url: str | None, payload: bytes, refers_to
         if number == len(cuts) - 1 > 1:
             segment[b"WARC-Segment-Total-Length"] = b"%d" % len(block)
         if number == 1:
-            yield record({b"WARC-Type": b"response", b"WARC-Record-ID": own, **common, **segment}, block[start:end])
+            yield record({b"WARC-Type": b"response", **common, b"Content-Type": b"application/http;msgtype=response", **segment}, block[start:end])
         else:
-            yield record({b"WARC-Type": b"continuation", b"WARC-Record-ID": own[:-1] + b":%d>" % number,
+            yield record({b"WARC-Type": b"continuation", b"WARC-Record-ID": new_id(), b"WARC-Date": date,
                           b"WARC-Segment-Origin-ID": own, **segment}, block[start:end])
 
 
-def record_id(page_id: str | None, digest: str) -> bytes:
-    return b"<urn:page:%b:%b>" % (quote(page_id or "", safe="").encode(), digest.encode())
-
-
 def write_pages(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url",
                 html_column: str = "html", least_bytes: int = 0, segment_bytes: int = 1 << 16) -> None:
     """Write ``pages`` to a new folder of gzipped WARC files.
@@ -96,30 +103,33 @@ def write_pages(pages: DataFrame, path: str, id_column: str = "page_id", url_col
     The payload of a record is the page's html in UTF-8, empty for null. Of pages with the same
     payload, of ``least_bytes`` or more, that with the smallest id becomes a response, and the others
     become revisits that refer to it; pages without an id are always responses. A block of over
-    ``segment_bytes`` goes on in continuation records, so no record is large. Rows that repeat id and
-    payload repeat their records. An empty table gives an archive without records.
+    ``segment_bytes`` goes on in continuation records, so no record is large. Every row has records of
+    its own, with new record ids, also if it repeats another; the page's id is in the field ``Page-ID``.
+    All records bear the time of this call. An empty table gives an archive without records.
     """
     page = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.coalesce(html_column, F.lit("")).alias("html"))
-    large = page.where(F.octet_length("html") >= least_bytes).select("id", F.sha2("html", 256).alias("digest"))
-    first = large.groupBy("digest").agg(F.min("id").alias("first"))
-    revisits = large.join(first, "digest").where("id > first").select("id", "digest", F.col("first").cast("string").alias("refers_to")).distinct()
+    large = page.where(F.octet_length("html") >= least_bytes).select("id", "url", F.sha2("html", 256).alias("digest"))
+    first = large.where("id is not null").groupBy("digest").agg(F.min(F.struct("id", "url")).alias("first"))
+    original = F.struct(F.col("first.id").cast("string").alias("id"), "first.url").alias("original")
+    revisits = large.join(first, "digest").where("id > first.id").select("id", "digest", original).distinct()
     revisits = kept(revisits, "revisits")  # few enough, they are broadcast, and the pages stay where they are
     told = page.withColumn("digest", F.sha2("html", 256)).join(revisits, ["id", "digest"], "left")
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ").encode()
 
     def batches(parts):
         for rows in parts:
-            ids, urls, refers = (rows.column(i).to_pylist() for i in (0, 1, 3))
-            for each in zip(ids, urls, utf8(rows.column(2)), refers):
-                yield pa.RecordBatch.from_arrays([pa.array([r.decode() for r in page_records(*each, segment_bytes)])], ["value"])
+            ids, urls, originals = (rows.column(i).to_pylist() for i in (0, 1, 3))
+            for each in zip(ids, urls, utf8(rows.column(2)), originals):
+                yield pa.RecordBatch.from_arrays([pa.array([r.decode() for r in page_records(*each, date, segment_bytes)])], ["value"])
 
-    lines = told.select(F.col("id").cast("string"), "url", "html", "refers_to").mapInArrow(batches, "value string")
+    lines = told.select(F.col("id").cast("string"), "url", "html", "original").mapInArrow(batches, "value string")
     lines.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of WARC 1.1 files as ``(headers, block)``, headers with lower-case names.
 
-    Files are split at the version line, so large ones can be read in parts. Where a record is shorter
+    Files are split at the version line, so large ones can be read in parts unless they are gzipped. Where a record is shorter
     than it says, its text was split by a payload that holds a version line, and the job stops.
     """
 
@@ -147,16 +157,17 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     segment numbers and held against the total length; then the chunked transfer framing is decoded.
     The payload must have the digest that its record states. A missing segment, a wrong length and a
     wrong digest stop the job. Ids are strings, null for pages without one, and revisits have a null
-    payload. Repeated records of a page are read as one.
+    payload. A record that the archive holds twice is read as one.
     """
-    header = lambda name: F.col("headers")[f"warc-{name}"]
+    field = lambda name: F.col("headers")[name]
+    header = lambda name: field(f"warc-{name}")
     records = read_records(spark, path).select(
         header("record-id").alias("record"), header("type").alias("record_type"), header("target-uri").alias("url"),
-        header("refers-to").alias("refers_to"), header("payload-digest").alias("digest"),
+        field("page-id").alias("page_id"), field("refers-to-page-id").alias("refers_to"), header("payload-digest").alias("digest"),
         F.coalesce(header("segment-origin-id"), header("record-id")).alias("origin"),
         F.coalesce(header("segment-number").cast("int"), F.lit(1)).alias("number"),
         header("segment-total-length").cast("long").alias("total"), "block")
-    own = ["record_type", "url", "refers_to", "digest"]
+    own = ["record_type", "page_id", "url", "refers_to", "digest"]
     first = F.col("number") == 1
     whole = records.groupBy("origin").agg(
         *[F.max(F.when(first, F.col(c))).alias(c) for c in own],
@@ -174,8 +185,8 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
                     payload = unchunked(block.partition(b"\r\n\r\n")[2])
                     if "sha1:" + sha1_base32(payload) != row["digest"]:
                         raise ValueError(f"the payload of {row['origin']} doesn't have its digest")
-                page, target = (x and (unquote(x.split(":")[2]) or None) for x in (row["origin"], row["refers_to"]))
-                out.append((page, row["url"] and unquote(row["url"]), row["record_type"], target, payload, row["digest"][5:]))
+                page, url, target = (row[c] and unquote(row[c]) for c in ("page_id", "url", "refers_to"))
+                out.append((page, url, row["record_type"], target, payload, row["digest"][5:]))
             columns = zip(*out) if out else [[]] * 6
             kinds = [pa.string()] * 4 + [pa.binary(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)

@@ -1,6 +1,10 @@
+import base64
+import hashlib
+
 import pytest
 
-from crashscope.llm.warc import chunked, read_pages, unchunked, write_pages
+from crashscope.llm.queries import archive_round_trip
+from crashscope.llm.warc import chunked, read_pages, read_records, unchunked, write_pages
 from crashscope.session import fresh_dir
 
 PAGES = [(1, "http://a.example/é b", "x" * 5000 + "é" * 3000), (2, "http://a.example/", "\r\n\r\nWARC/1.1\r\nWARC/1.1\r\n0\r\n\r\n"), (3, None, None),
@@ -42,3 +46,29 @@ def test_empty_table(spark):
     path = fresh_dir(spark, "archive")
     write_pages(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert read_pages(spark, path).collect() == []
+
+
+def test_every_row_has_its_record(spark, tmp_path):
+    # Made-up pages: repeated rows, ids with two payloads, missing and empty ids.
+    pages = [("b", "u", "same"), ("a", "v", "same"), ("a", "v", "same"), ("c", "w", "same"), ("c", "w", "other"), ("b", "u", "other"),
+             (None, "x", "same"), (None, "x", "same"), (None, None, None), ("", None, ""), ("d", "y", None), ("a:%", "z", "é" * 40000), ("é", "z", "é" * 40000)]
+    spark.createDataFrame(pages, "page_id string, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+
+    def expected(page_id, html):
+        payload = (html or "").encode()
+        first = min(i for i, _, other in pages if i is not None and (other or "") == (html or ""))
+        revisit = page_id is not None and page_id > first
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        return page_id, len(payload), digest, "revisit" if revisit else "response", first if revisit else None
+
+    found = [tuple(r) for r in archive_round_trip(spark, str(tmp_path)).collect()]
+    assert sorted(map(repr, found)) == sorted(repr(expected(i, html)) for i, _, html in pages)
+
+
+def test_records_hold_the_fields_that_the_format_requires(spark):
+    path = fresh_dir(spark, "archive")
+    write_pages(spark.createDataFrame(PAGES, "page_id long, url string, html string"), path, segment_bytes=4000)
+    headers = [r.headers for r in read_records(spark, path).collect()]
+    assert {h["warc-type"] for h in headers} == {"response", "revisit", "continuation"}
+    assert all({"warc-record-id", "warc-date", "content-length"} <= set(h) for h in headers)
+    assert len({h["warc-record-id"] for h in headers}) == len(headers)
