@@ -25,13 +25,15 @@ ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, UPPER + "234567
 #: Letters from the most to the least common in prose; other characters rank after them.
 COMMON = "etaoinsrhldcumfpgwybvkxjqz"
 STEPS_PER_E = 8
+BLOCK = 256
 SPANS = "array<struct<kind: string, start: int, end: int, exact: boolean>>"
 
 
 def matches(text: Column, pattern: str) -> Column:
     """``array<struct<start, end, match>>`` of a pattern's matches, in code points, end exclusive.
 
-    The text between matches and the matches themselves give the positions.
+    The text between matches and the matches themselves give the positions. They are added up in blocks,
+    since every step copies the list so far.
     """
     none = F.array().cast("array<struct<start: int, end: int, match: string>>")
     between = F.transform(F.split(text, pattern), lambda gap: F.length(gap))
@@ -43,11 +45,27 @@ def matches(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
-    pairs = F.filter(pairs, lambda pair: pair["match"].isNotNull())
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), add)["found"]
+    def add_block(state, block):
+        found = F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("found")), add)
+        return F.transform(F.array(found), lambda new: F.struct(
+            new["at"].alias("at"), F.concat(state["blocks"], F.array(new["found"])).alias("blocks")))[0]
+
+    def located(pairs):
+        blocks = F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK)), lambda i: F.slice(pairs, i, F.lit(BLOCK)))
+        return F.flatten(F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array(none).alias("blocks")), add_block)["blocks"])
+
+    found = F.transform(F.array(F.filter(pairs, lambda pair: pair["match"].isNotNull())), located)[0]
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
+def strings_outside(text: Column, passwords: Column) -> Column:
+    """Strings that may be keys, from the text between ``passwords``, which are all matches of that pattern."""
+    starts = F.concat(F.array(F.lit(0)), F.transform(passwords, lambda m: m["end"]))
+    shifted = lambda gap, at: F.transform(matches(gap, CANDIDATE), lambda m: F.struct(
+        (m["start"] + at).alias("start"), (m["end"] + at).alias("end"), m["match"].alias("match")))
+    return F.flatten(F.zip_with(F.split(text, EXACT["assign"][0]), starts, shifted))
+
+
 def _above(z: Column) -> Column:
     """Probability that a standard normal variable exceeds ``z``, by a logistic approximation."""
     z = F.greatest(F.lit(-8.0), F.least(F.lit(8.0), z))
@@ -122,14 +140,14 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     p-value.
     """
     text = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    exact = []
-    for kind, (pattern, valid) in EXACT.items():
-        good = F.filter(matches(F.col("text"), pattern), lambda m: m["match"].rlike(valid))
-        exact.append(F.transform(good, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.lit(True).alias("exact"))))
-    lettered = F.filter(matches(F.col("text"), CANDIDATE), lambda m: m["match"].rlike("[A-Za-z]"))
-    found = text.select("id", F.concat(*exact).cast(SPANS).alias("exact"), lettered.alias("lettered"))
-    free = F.filter("lettered", lambda m: ~F.exists("exact", lambda e: (e["start"] < m["end"]) & (m["start"] < e["end"])))
-    tested = F.transform(free, lambda m: F.struct(
+    text = text.select("*", *[matches(F.col("text"), pattern).alias(kind) for kind, (pattern, _) in EXACT.items()])
+    exact = [F.transform(F.filter(kind, lambda m: m["match"].rlike(valid)), lambda m: F.struct(
+        F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.lit(True).alias("exact"))) for kind, (_, valid) in EXACT.items()]
+    # Other exact spans lie within one string of letters and digits, which then isn't tested.
+    other = "|".join(pattern for kind, (pattern, _) in EXACT.items() if kind != "assign")
+    free = F.filter(strings_outside(F.col("text"), F.col("assign")), lambda m: m["match"].rlike("[A-Za-z]") & ~m["match"].rlike(other))
+    found = text.select("id", F.concat(*exact).cast(SPANS).alias("exact"), free.alias("free"))
+    tested = F.transform("free", lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), F.floor(F.log2(F.length(m["match"]))).cast("int").alias("length"),
         F.ceil(-F.log(randomness(m["match"])) * STEPS_PER_E).cast("int").alias("step")))
     found = kept(found.select("id", "exact", F.filter(tested, lambda m: m["step"].isNotNull()).alias("tested")), "spans")
