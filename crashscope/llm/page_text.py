@@ -1,7 +1,9 @@
 """The main text of web pages, without site templates and page furniture."""
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -26,6 +28,8 @@ BLOCK = set(
     "thead title tr ul".split())
 #: An opening tag of the key ends an open element of these names.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: Stands for all elements that end the search for an element to close.
+BOUNDS = "*"
 SPACE = re.compile(r"\s+")
 
 
@@ -41,12 +45,13 @@ def _marks_furniture(value: str) -> bool:
 
 
 class _Page(HTMLParser):
-    """Collects a page's text blocks, each with the hashes of the elements around it."""
+    """Collects a page's text blocks, and the elements as a hash with the range of blocks that they hold."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, list[int], bool]] = []
-        self.hashes: list[int] = []
+        self.blocks: list[tuple[str, bool]] = []
+        self.elements: list[tuple[int, int, int]] = []
+        self.depths: dict[str, list[int]] = defaultdict(list)
         self.open = [["", False, False, xxhash.xxh64(), 0]]
         self.words: list[str] = []
         self.has_article = False
@@ -59,18 +64,14 @@ class _Page(HTMLParser):
         self.words = []
         if text:
             self.open[-1][3].update(text.encode("utf-8", "replace"))
-            self.blocks.append((text, [], self.open[-1][2]))
+            self.blocks.append((text, self.open[-1][2]))
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK:
             self.end_block()
-            closed = ENDS.get(tag, set()) | {"p"}
-            for depth in range(len(self.open) - 1, 0, -1):
-                if self.open[depth][0] in closed:
-                    self.close_from(depth)
-                    break
-                if self.open[depth][0] in BLOCK | FURNITURE:
-                    break
+            around = self.depths[BOUNDS]
+            if around and self.open[around[-1]][0] in ENDS.get(tag, set()) | {"p"}:
+                self.close_from(around[-1])
         if tag in VOID:
             self.words.append(" " if tag == "br" else "")
             return
@@ -80,6 +81,8 @@ class _Page(HTMLParser):
             _marks_furniture(value) for name, value in attrs if value and name in ("class", "id", "role"))
         out = self.open[-1][1] or tag in FURNITURE or tag == "header" and not within or marked or hidden
         self.has_article |= within and not out
+        for name in (tag, BOUNDS) if tag in BLOCK | FURNITURE else (tag,):
+            self.depths[name].append(len(self.open))
         self.open.append([tag, out, within, xxhash.xxh64(tag.encode()), len(self.blocks)])
 
     def close_from(self, depth):
@@ -87,37 +90,40 @@ class _Page(HTMLParser):
         while len(self.open) > depth:
             if self.open[-1][0] in BLOCK:
                 self.end_block()
-            _, _, _, digest, first = self.open.pop()
+            tag, _, _, digest, first = self.open.pop()
+            for name in (tag, BOUNDS) if tag in BLOCK | FURNITURE else (tag,):
+                self.depths[name].pop()
             value = digest.intdigest()
             if len(self.blocks) > first:
                 self.open[-1][3].update(value.to_bytes(8, "big"))
-                for _, around, _ in self.blocks[first:]:
-                    around.append(_signed(value))
+                self.elements.append((_signed(value), first, len(self.blocks)))
 
     def handle_endtag(self, tag):
         if tag in BLOCK:
             self.end_block()
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                self.close_from(depth)
-                break
+        if self.depths[tag]:
+            self.close_from(self.depths[tag][-1])
 
     def handle_data(self, data):
         if not self.open[-1][1]:
             self.words.append(data)
 
 
-def text_blocks(html: str) -> list[tuple[str, list[int]]]:
-    """The page's blocks of text in order, each with the hashes of the elements that hold it.
+def text_blocks(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
+    """The page's blocks of text in order, and the elements that hold them.
 
-    Page furniture is left out. If the page has an article or main element, so is all that is outside.
+    An element is its hash, its first block and the block after its last. Page furniture is left out. If
+    the page has an article or main element, so is all that is outside.
     """
     page = _Page()
     page.feed(html)
     page.close()
     page.close_from(1)
     page.end_block()
-    return [(text, around) for text, around, within in page.blocks if within or not page.has_article]
+    stay = [within or not page.has_article for _, within in page.blocks]
+    place = [*accumulate(map(int, stay), initial=0)]
+    elements = [(value, place[first], place[end]) for value, first, end in page.elements if place[first] < place[end]]
+    return [text for (text, _), kept_block in zip(page.blocks, stay) if kept_block], elements
 
 
 def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
@@ -134,29 +140,32 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     Null, empty and textless pages have an empty text. Pages without a host in their url share no
     templates. Repeated rows keep a row each; an empty table gives an empty result.
     """
-    kind = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
+    kind = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32())]))
 
     def batches(parts):
         for rows in parts:
             found = [text_blocks(html or "") for html in rows.column(2).to_pylist()]
-            blocks = pa.array([[{"text": t, "around": a} for t, a in page] for page in found], kind)
-            articles = [_signed(xxhash.xxh64_intdigest("\n".join(t for t, _ in page).encode("utf-8", "replace"))) for page in found]
-            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(articles, pa.int64()), blocks],
-                                             ["id", "url", "article", "blocks"])
+            blocks = pa.array([texts for texts, _ in found], pa.list_(pa.string()))
+            elements = pa.array([[dict(zip(("hash", "first", "end"), e)) for e in page] for _, page in found], kind)
+            articles = [_signed(xxhash.xxh64_intdigest("\n".join(texts).encode("utf-8", "replace"))) for texts, _ in found]
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(articles, pa.int64()), blocks, elements],
+                                             ["id", "url", "article", "blocks", "elements"])
 
-    types = f"id {pages.schema[id_column].dataType.simpleString()}, url string, article long, blocks array<struct<text: string, around: array<bigint>>>"
+    types = f"id {pages.schema[id_column].dataType.simpleString()}, url string, article long, blocks array<string>, elements array<struct<hash: bigint, first: int, end: int>>"
     parsed = pages.select(id_column, F.col(url_column).cast("string"), html_column).mapInArrow(batches, types)
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     parsed = kept(parsed.withColumn("host", F.nullif(host, F.lit(""))), "blocks")
 
-    articles = parsed.where("host is not null").select("host", "article", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("element"))
+    articles = parsed.where("host is not null").select("host", "article", F.explode(F.array_distinct("elements.hash")).alias("element"))
     recurring = articles.distinct().groupBy("host", "element").count()
     sizes = parsed.groupBy("host").agg(F.count_distinct("article").alias("articles"))
     templates = recurring.where(F.col("count") >= least_pages).join(sizes, "host").where(F.col("count") >= template_share * F.col("articles"))
     # A host has at most 1 / template_share times as many templates as a page has elements. They are
     # stored first, so that Spark broadcasts them if they are few, and doesn't shuffle the texts.
     templates = kept(templates.groupBy("host").agg(F.collect_list("element").alias("templates")), "templates")
-    own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], F.col("templates")), F.lit(False)))
-    text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")
-    return parsed.join(templates, "host", "left").withColumn("text", text).select(
+    recurs = F.filter("elements", lambda e: F.coalesce(F.array_contains("templates", e["hash"]), F.lit(False)))
+    parsed = parsed.join(templates, "host", "left").withColumn("gone", F.when(F.arrays_overlap("elements.hash", "templates"), recurs))
+    own = F.filter("blocks", lambda _, i: ~F.exists("gone", lambda e: (e["first"] <= i) & (i < e["end"])))
+    text = F.array_join(F.when(F.col("gone").isNull(), F.col("blocks")).otherwise(own), "\n")
+    return parsed.withColumn("text", text).select(
         F.col("id").alias(id_column), F.col("url").alias(url_column), "text", F.length("text").cast("long").alias("n_chars"))

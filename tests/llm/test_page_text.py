@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from crashscope.llm.page_text import main_text, text_blocks
@@ -9,13 +11,13 @@ PAGE = """<!doctype html><html><head><title>T</title><script>var a="</p>";</scri
 
 
 def test_only_the_article_stays():
-    assert [text for text, _ in text_blocks(PAGE)] == ["A & B", "First one line.", "Second é part.", "1", "2"]
+    assert text_blocks(PAGE)[0] == ["A & B", "First one line.", "Second é part.", "1", "2"]
 
 
 def test_broken_and_empty_pages():
-    assert text_blocks("") == []
-    assert [t for t, _ in text_blocks("plain < text")] == ["plain < text"]
-    assert [t for t, _ in text_blocks("<p>one<p>two</i></article> <b>three")] == ["one", "two", "three"]
+    assert text_blocks("") == ([], [])
+    assert text_blocks("plain < text")[0] == ["plain < text"]
+    assert text_blocks("<p>one<p>two</i></article> <b>three")[0] == ["one", "two", "three"]
 
 
 @pytest.mark.parametrize("html, texts", [
@@ -28,7 +30,7 @@ def test_broken_and_empty_pages():
     ('<div id="search-results"><p>found</p></div><form id="search">find</form>', ["found"]),
 ])
 def test_furniture_within_text(html, texts):
-    assert [text for text, _ in text_blocks(html)] == texts
+    assert text_blocks(html)[0] == texts
 
 
 def test_recurring_elements_go_and_copied_articles_stay(spark):
@@ -50,3 +52,14 @@ def test_a_notice_longer_than_the_posts_goes(spark):
     rows = [(i, f"http://host.example/{i}", f"<div><p>Post {i}</p></div>{notice}") for i in range(30)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r.page_id: r.text for r in main_text(pages).collect()} == {i: f"Post {i}" for i in range(30)}
+
+
+def test_thousands_of_unclosed_tags_take_little_time(spark):
+    pages = ["<div>word" * 20_000, "<b>" * 20_000 + "<p>word</p></i>" * 20_000, "<li><span>word" * 20_000]
+    begun = time.monotonic()
+    assert [len(text_blocks(html)[0]) for html in pages] == [20_000] * 3
+    assert time.monotonic() - begun < 20
+    # The same page on many urls is one article, so nothing of it recurs.
+    rows = [(i, f"http://host.example/{i}", pages[0]) for i in range(25)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.n_chars for r in found} == {20_000 * 5 - 1}
