@@ -48,22 +48,25 @@ def similar_lines(lines: DataFrame, similarity: float, width: int, bands: int, r
     texts = kept(wanted.groupBy("node").agg(F.first("line").alias("line")), "texts")
     texts = texts.select("node", F.encode("line", "UTF-16BE").alias("line"))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """Similar pairs; those that agree on too few MinHash values needn't be compared exactly."""
-        promising = pairs.join(signed.toDF("a", "values_a"), "a").join(signed.toDF("b", "values_b"), "b")
+    def promising(pairs: DataFrame) -> DataFrame:
+        """Pairs that agree on enough MinHash values; only they need be compared exactly."""
         agreeing = F.filter(F.zip_with("values_a", "values_b", lambda x, y: x == y), lambda same: same)
-        promising = promising.where(F.size(agreeing) >= 0.4 * bands * rows).select("a", "b")
-        both = promising.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-        return both.where(_similar(F.col("line_a"), F.col("line_b"), similarity, width)).select("a", "b")
+        return pairs.where(F.size(agreeing) >= 0.4 * bands * rows).select("a", "b").distinct()
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = kept(pairs, "pairs").join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+        return kept(both.where(_similar(F.col("line_a"), F.col("line_b"), similarity, width)).select("a", "b"), "links")
 
-    # First every line is compared with its bucket's smallest, then only lines not yet in one component.
-    stars = kept(buckets.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    near = kept(connected_components(kept(verified(stars), "links")), "near")
+    # First every line is compared with its bucket's smallest.
+    stars = buckets.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
+    near = kept(connected_components(verified(promising(stars.join(signed.toDF("a", "values_a"), "a").join(signed.toDF("b", "values_b"), "b")))), "near")
+    # Then lines of one bucket that aren't connected yet, which the join compares before it gives a pair.
     placed = kept(buckets.join(near, "node", "left").select("bucket", "least", "node", F.coalesce("root", "node").alias("root")), "placed")
-    other = placed.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    rest = placed.join(other, "bucket").where("node < b and root != root_b and least != node")
-    rest = kept(rest.select(F.col("node").alias("a"), "b").distinct(), "pairs")
-    return connected_components(near, kept(verified(rest), "links"))
+    divided = placed.groupBy("bucket").agg(F.min("root").alias("lowest"), F.max("root").alias("highest")).where("lowest != highest")
+    members = kept(placed.join(divided.select("bucket"), "bucket").join(signed, "node"), "members")
+    one, other = [members.select("bucket", "least", F.col("node").alias(x), F.col("root").alias(f"root_{x}"), F.col("values").alias(f"values_{x}")) for x in "ab"]
+    rest = one.join(other.drop("least"), "bucket").where("a < b and root_a != root_b and least != a")
+    return connected_components(near, verified(promising(rest)))
 
 
 def unique_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8,
