@@ -1,7 +1,7 @@
 """Query names and the library functions that answer them, for the tests."""
 
 from crashscope.plans import (
-    chicago, crash_register, deliveries, nyc, nyc_places, reports, storage, tables, us, us_days, us_hotspots, us_live, us_secondary, us_severity, us_tiles,
+    chicago, crash_register, deliveries, nyc, nyc_places, reports, storage, tables, us, us_days, us_hotspots, us_live, us_secondary, us_severity, us_streets, us_tiles,
     us_trends, us_weather, us_yearly,
 )
 
@@ -152,6 +152,8 @@ QUERIES = {
     "us_unusual_days": us_days.unusual_days,
     "us_clearance_times": us_days.clearance_times,
     "us_map_tiles": us_tiles.map_tiles,
+    "us_crash_bursts": us_streets.crash_bursts,
+    "us_distinct_streets": us_streets.distinct_streets,
     "us_severity_factors": us_severity.severity_factors,
     "crash_register": crash_register.crash_register,
 }
