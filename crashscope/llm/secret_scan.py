@@ -25,6 +25,8 @@ ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, UPPER + "234567
 #: Letters from the most to the least common in prose; other characters rank after them.
 COMMON = "etaoinsrhldcumfpgwybvkxjqz"
 STEPS_PER_E = 8
+#: Steps of the upper part of p-values, from 0.54 on.
+UPPER_STEPS = 5
 BLOCK = 256
 SPANS = "array<struct<kind: string, start: int, end: int, exact: boolean>>"
 
@@ -82,7 +84,7 @@ def randomness(match: Column) -> Column:
     The encoding is the narrowest of ``ALPHABETS`` that holds every character. Chi-squared compares the
     characters' frequencies with uniform ones, the runs test counts changes between the two halves of
     the alphabet, serial correlation compares neighbours, and a rank test finds the letters that are
-    common in prose too often. Four times the smallest p-value counts.
+    common in prose too often. The smallest p-value counts, corrected for being the smallest of four.
     """
     fits = [F.translate(match, a, "") == "" for a in ALPHABETS]
     alphabet = F.coalesce(*[F.when(fit, F.lit(a)) for fit, a in zip(fits, ALPHABETS)])
@@ -104,24 +106,35 @@ def randomness(match: Column) -> Column:
         middle = (k - 1) / 2
         products = _total(F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle)))
         serial = F.abs(products) * 12 / ((k * k - 1) * F.sqrt(n - 1))
-        return F.least(F.lit(1.0), 4 * F.least(_above(uniform), 2 * _above(runs), 2 * _above(serial), _above(common)))
+        least = F.least(_above(uniform), 2 * _above(runs), 2 * _above(serial), _above(common), F.lit(1 - 1e-9))
+        return -F.expm1(4 * F.log1p(-least))
 
     return F.when(alphabet.isNotNull(), F.transform(F.array(places), p_value)[0])
 
 
 def _ordinary_from(histogram: list, rate: float) -> dict[int, int]:
-    """For each class of lengths, the step from which strings aren't random, by false-discovery control.
+    """For each class of lengths, the step from which strings aren't reported as random.
 
     ``histogram`` has rows of class, step and count; a step stands for the p-value ``exp(-step / 8)``.
+    Two shares are controlled. Of the strings set aside, at most ``rate`` are expected to be random. Of
+    those reported, at most ``rate`` may be ordinary: random strings have even p-values, so the ones in
+    the upper part, where ordinary text hardly comes, tell how many there are down to any other step. What
+    exceeds that number, its standard error and one string more is taken for ordinary.
     """
     limits = {}
+    upper = 1 - math.exp(-UPPER_STEPS / STEPS_PER_E)
     for length in sorted({row["length"] for row in histogram}):
-        steps = sorted(((row["step"], row["count"]) for row in histogram if row["length"] == length), reverse=True)
-        total, below = sum(count for _, count in steps), 0
+        steps = sorted((row["step"], row["count"]) for row in histogram if row["length"] == length)
+        total, above, limit = sum(count for _, count in steps), 0, 0
+        seen = sum(count for step, count in steps if step <= UPPER_STEPS)
         for step, count in steps:
-            below += count
-            if math.exp(-step / STEPS_PER_E) <= rate * below / total:
-                limits[length] = step
+            p = math.exp(-step / STEPS_PER_E)
+            if p <= rate * (total - above) / total:
+                break
+            above += count
+            if above * (1 - rate) <= (seen + math.sqrt(seen)) * (1 - p) / upper + 1:
+                limit = step + 1
+        limits[length] = limit
     return limits
 
 
@@ -132,8 +145,8 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     spans match a known form: ``assign`` (a password or key with its value), ``access`` (access key ids)
     and ``hex``. Others, of kind ``random``, are strings of 16 or more characters, a letter among them,
     that pass for random and overlap no exact span. Strings of about the same length are tested
-    together, and of those set aside as ordinary text at most a share of ``rate`` is expected to be
-    random; so the longer a string, the surer the verdict.
+    together, so the longer a string, the surer the verdict. Of those set aside as ordinary text at most a
+    share of ``rate`` is expected to be random, and of those reported at most such a share to be ordinary.
 
     A null or empty text has no spans. Repeated rows keep a row each; an empty table gives an empty
     result. The counts that reach the driver have one row for each doubling of length and step of
@@ -155,7 +168,7 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     histogram = found.select(F.explode("tested").alias("t")).groupBy("t.length", "t.step").count().collect()
     limits = _ordinary_from(histogram, rate)
     limit = F.create_map(*[F.lit(x) for item in limits.items() for x in item]) if limits else F.create_map(F.lit(-1), F.lit(0))
-    random = F.filter("tested", lambda m: m["step"] < F.coalesce(limit[m["length"]], F.lit(1 << 30)))
+    random = F.filter("tested", lambda m: m["step"] < limit[m["length"]])
     random = F.transform(random, lambda m: F.struct(F.lit("random").alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.lit(False).alias("exact")))
     spans = F.array_sort(F.transform(F.concat("exact", random.cast(SPANS)), lambda s: F.struct(s["start"].alias("start"), s.alias("span"))))
     return found.select(F.col("id").alias(id_column), F.transform(spans, lambda s: s["span"]).alias("spans"))
