@@ -146,7 +146,8 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     and ``hex``. Others, of kind ``random``, are strings of 16 or more characters, a letter among them,
     that pass for random and overlap no exact span. Strings of about the same length are tested
     together, so the longer a string, the surer the verdict. Of those set aside as ordinary text at most a
-    share of ``rate`` is expected to be random, and of those reported at most such a share to be ordinary.
+    share of ``rate`` is expected to be random, and of those reported about such a share to be
+    ordinary, by an estimate that is rough where many ordinary strings look nearly random.
 
     A null or empty text has no spans. Repeated rows keep a row each; an empty table gives an empty
     result. The counts that reach the driver have one row for each doubling of length and step of
