@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashscope.llm.common import ASCII_LOWER, field, utf8
+from crashscope.llm.common import ASCII_LOWER, field, shared_buckets, utf8
 from crashscope.operators import connected_components, kept
 
 SEED = 42
@@ -66,15 +66,14 @@ def close_groups(prints: DataFrame, max_distance: int, blocks: int) -> DataFrame
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m)))
                      for i, m in enumerate(block_masks(max_distance, blocks))])
     keyed = prints.select("fingerprint").distinct().select("fingerprint", F.explode(keys).alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.min("fingerprint").alias("least"), F.count("*").alias("n")).where("n > 1")
-    buckets = kept(keyed.join(shared.drop("n"), "bucket"), "buckets")
+    buckets = kept(shared_buckets(keyed, "fingerprint"), "buckets")
     near_least = buckets.where(_apart("fingerprint", "least").between(1, max_distance))
     stars = kept(connected_components(near_least.select("fingerprint", "least")), "stars")
     placed = buckets.join(stars, buckets["fingerprint"] == stars["node"], "left").select(
         "bucket", "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
     placed = kept(placed, "placed")
     other = placed.toDF("bucket", "fingerprint2", "root2")
-    rest = placed.join(other, "bucket").where(
+    rest = placed.join(other.hint("merge"), "bucket").where(
         (F.col("root") < F.col("root2")) & (_apart("fingerprint", "fingerprint2") <= max_distance))
     return connected_components(stars, rest.select("root", "root2").distinct())
 

@@ -1,7 +1,9 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
+from crashscope.llm.common import shared_buckets
 from crashscope.llm.simhash import block_masks, close_groups, fingerprint, near_duplicates
 from crashscope.operators import connected_components
 
@@ -64,3 +66,10 @@ def test_documents_with_odd_rows(documents):
     found = sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicates(documents(rows)).collect())
     assert found == [(0, 0), (2, 2), (3, 3), (5, 3), (8, 2), (8, 2), (9, 3)]
     assert near_duplicates(documents([])).collect() == []
+
+
+def test_buckets_of_candidates_are_never_broadcast(spark):
+    keyed = spark.range(9).select(F.col("id").alias("node"), F.explode(F.array(F.col("id") % 4, F.col("id") + 10)).alias("bucket"))
+    found = shared_buckets(keyed, "node")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.bucket, r.node, r.least) for r in found.collect()) == sorted((i % 4, i, i % 4) for i in range(9))
