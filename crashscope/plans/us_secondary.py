@@ -12,7 +12,8 @@ def secondary_crashes(spark: SparkSession, source_dir: str, minutes: int = 60, d
 
     Earlier crashes at one place and time are merged first, then entered in every map cell and period
     that they reach. A later crash looks in its own cell and period only, and one hit is enough, so no
-    pairs are listed.
+    pairs are listed. Spark doesn't know in how many cells crashes are entered and would take them for few
+    enough to broadcast, so a hint has both sides shuffled.
     """
     us = load_us(spark, source_dir).where("start_ts is not null and start_lat is not null and start_lng is not null")
     crashes = us.select("id", "state", "start_lat", "start_lng", wall_clock_number("start_ts").alias("at"))
@@ -33,7 +34,7 @@ def secondary_crashes(spark: SparkSession, source_dir: str, minutes: int = 60, d
         & (F.col("at") > F.col("since")) & (F.col("at") - F.col("since") <= period)
         & (F.abs(F.col("start_lat") - F.col("lat")) <= degrees) & (F.abs(F.col("start_lng") - F.col("lng")) <= degrees)
         & ((F.col("id") != F.col("least_id")) | (F.col("id") != F.col("greatest_id"))))
-    secondary = placed.join(before, follows, "left_semi")
+    secondary = placed.join(before.hint("merge"), follows, "left_semi")
     counts = crashes.groupBy("state").agg(F.count("*").alias("crashes"), F.lit(0).cast("long").alias("followers")).unionByName(
         secondary.groupBy("state").agg(F.lit(0).cast("long").alias("crashes"), F.count("*").alias("followers")))
     return counts.groupBy("state").agg(F.sum("crashes").alias("crash_count"), F.sum("followers").alias("secondary_count"))

@@ -3,7 +3,7 @@
 import pytest
 
 from catalog import QUERIES
-from crashscope.plans import reports, us, us_trends
+from crashscope.plans import reports, us, us_secondary, us_trends
 
 PLAIN = [n for n in QUERIES if n not in {
     "store_us_by_year", "append_missing_years", "read_stored_years", "refresh_stored_years",
@@ -33,6 +33,10 @@ def test_report_reads_the_source_once(spark, sf0001):
     assert "FileScan" not in _plan(report)
 
 
+def test_crashes_entered_in_many_cells_are_not_broadcast(spark, sf0001):
+    assert "Broadcast" not in _plan(us_secondary.secondary_crashes(spark, sf0001))
+
+
 def test_top_key_selection_is_broadcast(spark, sf0001):
     plan = _plan(us_trends.weather_trend(spark, sf0001))
     assert "BroadcastExchange" in plan or "BroadcastHashJoin" in plan
