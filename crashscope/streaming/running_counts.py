@@ -30,6 +30,14 @@ def year_state_counts_stream(spark: SparkSession, landing_dir: str,
     return keyed.groupBy("year", "state").agg(F.count(F.lit(1)).alias(COUNT))
 
 
+def one_file(counts: DataFrame) -> DataFrame:
+    """The rows in one partition, for one file. Each partition is still counted in a task of its own.
+
+    With ``coalesce``, a single task would hold the state and the counting buffers of all partitions.
+    """
+    return counts.repartition(1)
+
+
 def start_year_state_counts(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
                             sink_dir: str, available_now: bool = False,
                             processing_time: str = "30 seconds",
@@ -38,8 +46,7 @@ def start_year_state_counts(spark: SparkSession, landing_dir: str, checkpoint_di
     counts = year_state_counts_stream(spark, landing_dir, max_files_per_trigger)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshot = batch.select("year", "state", COUNT).coalesce(1)
-        snapshot.write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
+        one_file(batch.select("year", "state", COUNT)).write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")

@@ -2,11 +2,13 @@
 
 import collections
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from crashscope.functions.dates import parse_wall_clock
 from crashscope.sources import read_table
 from crashscope.streaming import read_counts, start_year_state_counts
+from crashscope.streaming.running_counts import one_file
 
 
 def _batch_counts(df):
@@ -45,3 +47,10 @@ def test_a_half_written_snapshot_is_not_read(spark, scratch):
     row.write.parquet(f"{scratch}/sink/batch=1")
     row.write.parquet(f"{scratch}/sink/batch=2/_temporary/0")
     assert [tuple(r) for r in read_counts(spark, f"{scratch}/sink").collect()] == [(2020, "CO", 5)]
+
+
+def test_a_snapshot_of_one_file_is_counted_by_many_tasks(spark):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    rows = one_file(spark.range(0, 8, 1, 4).select(task("id").alias("task")))
+    assert rows.rdd.getNumPartitions() == 1
+    assert len({r.task for r in rows.collect()}) == 4
