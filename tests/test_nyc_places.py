@@ -2,7 +2,7 @@
 
 import random
 
-from crashscope.operators.nearest import nearest_known
+from crashscope.operators.nearest import _first_bounds, nearest_known
 
 
 def test_nearest_matches_all_distances(spark):
@@ -24,3 +24,11 @@ def test_nearest_matches_all_distances(spark):
 def test_nothing_known(spark):
     places = spark.createDataFrame([(40.0, -74.0)], "lat double, lng double")
     assert nearest_known(places, spark.createDataFrame([], "lat double, lng double, id long, value string"), 1.0).collect() == []
+
+
+def test_the_search_starts_from_a_known_place_nearby(spark):
+    spots = spark.createDataFrame([(40 + i / 64, -74 + j / 64) for i in range(32) for j in range(32)], "lat double, lng double")
+    places = spark.createDataFrame([(40.001 + i / 64, -73.999 + i / 64) for i in range(32)] + [(-80.0, 10.0)], "lat double, lng double")
+    bounds = sorted(r.near for r in _first_bounds(places, spots, 1.0).collect())
+    assert len(bounds) == 33 and bounds[-1] == float("inf")
+    assert all(1.9e-6 < near < 2 / 32**2 for near in bounds[:-1])
