@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashscope.operators import numbered
 from crashscope.operators.matching import match_closest
-from crashscope.plans.crash_register import crash_register
+from crashscope.plans.crash_register import _close_points, crash_register
 from crashscope.sources.schemas import CHICAGO_SCHEMA, NYC_SCHEMA, US_SCHEMA
 
 
@@ -65,3 +65,14 @@ def test_register_matches_all_pairs(spark, scratch):
         (i, None, None, None, None) if s == "us" else (None, s, i, None, None) for s, i, *_ in reports if (s, i) not in linked}
     found = [tuple(r) for r in crash_register(spark, scratch).collect()]
     assert links and len(found) == len(expected) and set(found) == expected
+
+
+def test_close_points_are_found_across_cells_and_never_broadcast(spark):
+    draw = random.Random(4)
+    us, city = [[(draw.randrange(-9000, 9000), draw.randrange(-40, 40) / 1000, draw.randrange(-40, 40) / 1000) for _ in range(300)] for _ in range(2)]
+    tables = [spark.createDataFrame(sorted(set(rows)), "at long, lat double, lng double").withColumn("at", F.col("at").cast("decimal(20,6)")) for rows in (us, city)]
+    found = _close_points(*tables, 1800, 0.005)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = {(*a, *b) for a in us for b in city if abs(a[0] - b[0]) <= 1800 and abs(a[1] - b[1]) <= 0.005 and abs(a[2] - b[2]) <= 0.005}
+    rows = [(int(r.at), r.lat, r.lng, int(r.city_at), r.city_lat, r.city_lng) for r in found.collect()]
+    assert expected and len(rows) == len(expected) and set(rows) == expected
