@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashscope.llm.common import shared_buckets
 from crashscope.operators import connected_components, kept
 
 
@@ -41,8 +42,7 @@ def similar_lines(lines: DataFrame, similarity: float, width: int, bands: int, r
     signed = kept(signed.select("node", values), "signatures")
     keys = F.array(*[F.xxhash64(F.lit(b), F.slice("values", b * rows + 1, rows)) for b in range(bands)])
     keyed = signed.select("node", F.explode(keys).alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = kept(keyed.join(shared, "bucket"), "buckets")
+    buckets = kept(shared_buckets(keyed, "node"), "buckets")
 
     wanted = lines.join(buckets.select("node").distinct(), "node", "left_semi")
     texts = kept(wanted.groupBy("node").agg(F.first("line").alias("line")), "texts")
