@@ -1,11 +1,16 @@
 """Lines that nearly repeat another line, found by MinHash over character shingles."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashscope.llm.common import shared_buckets
+from crashscope.llm.key_filter import passing
 from crashscope.operators import connected_components, kept
 
+#: How many shingles of a line are hashed in one row.
+SHINGLES = 4
+
 
 def _shingle(line: Column, start: Column, width: int) -> Column:
     """Hash of ``width`` characters of a line in UTF-16, where a place is found without counting."""
@@ -17,56 +22,89 @@ def _starts(line: Column, width: int) -> Column:
     return F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(line) - 2 * width + 1), F.lit(2))
 
 
-def _similar(a: Column, b: Column, similarity: float, width: int) -> Column:
-    """Whether the Jaccard similarity of two lines' sets of shingles is high enough.
+def _similar(pairs: DataFrame, similarity: float, width: int) -> DataFrame:
+    """The pairs whose lines ``line_a`` and ``line_b`` have sets of shingles with a high enough Jaccard similarity.
 
-    The sets are bound to a variable, because a filter would build them anew wherever they are named.
+    The shingles become columns of their own by ``inline``, because a filter would build them anew
+    wherever they are named. A line is bound to a variable, because a column's bytes would be copied for
+    every shingle.
     """
-    a, b = [F.array_distinct(F.transform(_starts(x, width), lambda p: _shingle(x, p, width))) for x in (a, b)]
+    shingles = lambda line: F.transform(F.array(line), lambda bound: F.transform(_starts(bound, width), lambda start: _shingle(bound, start, width)))[0]
+    sets = pairs.select("node_a", "node_b", F.inline(F.array(F.struct(*[shingles(F.col(f"line_{x}")).alias(x) for x in "ab"]))))
     # common >= similarity * (a + b - common), with common on one side
     least = similarity / (1 + similarity) - 1e-12
-    return F.exists(F.array(F.struct(a.alias("a"), b.alias("b"))), lambda sets: (
-        F.size(F.array_intersect(sets["a"], sets["b"])) >= least * (F.size(sets["a"]) + F.size(sets["b"]))))
+    return sets.where(F.size(F.array_intersect("a", "b")) >= least * (F.size(F.array_distinct("a")) + F.size(F.array_distinct("b")))).select("node_a", "node_b")
+
+
+def _turned(value: Column, bits: int) -> Column:
+    """A number's bits, turned to the left."""
+    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
+
+
+def _lowest(lines: DataFrame, width: int, count: int) -> DataFrame:
+    """``(node, m0, m1, ...)``: ``count`` MinHash values of every distinct line.
+
+    A row holds a few shingles at a time, since the aggregation costs more than the hashes. Each hash
+    gives four values, as its bits turned by a quarter order the shingles anew.
+    """
+    wide = lines.select("node", F.encode("line", "UTF-16BE").alias("line")).withColumn("last", F.greatest(F.lit(1), F.length("line") - 2 * width + 1))
+    starts = wide.select("node", "line", "last", F.explode(F.sequence(F.lit(1), F.col("last"), F.lit(2 * SHINGLES))).alias("start"))
+    hashes = starts.select("node", *[_shingle(F.col("line"), F.least(F.col("start") + 2 * j, "last"), width).alias(f"h{j}") for j in range(SHINGLES)])
+
+    def value(i: int) -> Column:
+        return F.least(*[_turned(F.xxhash64(F.lit(i // 4), f"h{j}") if i >= 4 else F.col(f"h{j}"), i % 4 * 16) for j in range(SHINGLES)])
+
+    return hashes.groupBy("node").agg(*[F.min(value(i)).alias(f"m{i}") for i in range(count)])
+
+
+def _agreeing(a: Column, b: Column, count: int) -> Column:
+    """How many of the first ``count`` groups of four bits are equal."""
+    differing = a.bitwiseXOR(b)
+    differing = differing.bitwiseOR(F.shiftrightunsigned(differing, 1))
+    differing = differing.bitwiseOR(F.shiftrightunsigned(differing, 2))
+    return count - F.bit_count(differing.bitwiseAND(F.lit(0x1111111111111111)))
 
 
 def similar_lines(lines: DataFrame, similarity: float, width: int, bands: int, rows: int) -> DataFrame:
     """``(node, root)`` of the distinct lines that are similar to another, by links over any number of steps.
 
-    ``lines`` has the columns ``node`` (a line's digest) and ``line``.
+    ``lines`` has the columns ``node`` (a line's digest) and ``line``. Buckets hold a short hash of the
+    digest and four bits of each MinHash value, so that most unlike pairs are left out without a join.
+    Only the texts of the pairs that remain are moved.
     """
-    lowest = [F.min(F.xxhash64(F.lit(i), "hash")).alias(f"m{i}") for i in range(bands * rows)]
-    wide = lines.select("node", F.encode("line", "UTF-16BE").alias("line"))
-    hashes = wide.select("node", "line", F.explode(_starts(F.col("line"), width)).alias("start"))
-    signed = hashes.select("node", _shingle(F.col("line"), F.col("start"), width).alias("hash")).groupBy("node").agg(*lowest)
-    values = F.array(*[F.hash(f"m{i}") for i in range(bands * rows)]).alias("values")
-    signed = kept(signed.select("node", values), "signatures")
-    keys = F.array(*[F.xxhash64(F.lit(b), F.slice("values", b * rows + 1, rows)) for b in range(bands)])
-    keyed = signed.select("node", F.explode(keys).alias("bucket"))
-    buckets = kept(shared_buckets(keyed, "node"), "buckets")
-
-    wanted = lines.join(buckets.select("node").distinct(), "node", "left_semi")
-    texts = kept(wanted.groupBy("node").agg(F.first("line").alias("line")), "texts")
-    texts = texts.select("node", F.encode("line", "UTF-16BE").alias("line"))
-
-    def promising(pairs: DataFrame) -> DataFrame:
-        """Pairs that agree on enough MinHash values; only they need be compared exactly."""
-        agreeing = F.filter(F.zip_with("values_a", "values_b", lambda x, y: x == y), lambda same: same)
-        return pairs.where(F.size(agreeing) >= 0.4 * bands * rows).select("a", "b").distinct()
+    count = bands * rows
+    signed = _lowest(lines, width, count)
+    bits = [F.shiftleft(F.col(f"m{i}").bitwiseAND(F.lit(15)), 4 * i) for i in range(min(count, 16))]
+    keys = F.array(*[F.xxhash64(F.lit(b), *[f"m{i}" for i in range(b * rows, (b + 1) * rows)]) for b in range(bands)])
+    keyed = signed.select(F.xxhash64("node").alias("member"), reduce(Column.bitwiseOR, bits).alias("bits"), F.explode(keys).alias("bucket"))
+    promising = lambda a, b: _agreeing(F.col(a), F.col(b), len(bits)) >= 0.4 * len(bits)
+
+    # A bucket is read in order, so that it needs no second shuffle to find its smallest member.
+    order = Window.partitionBy("bucket").orderBy("member")
+    before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shared = keyed.select("*", F.first("member").over(before).alias("least"), F.first("bits").over(before).alias("least_bits"), F.lead("member").over(order).alias("next"))
+    shared = shared.where("member != least or next is not null")
+    buckets = kept(shared.select("bucket", "member", "bits", "least", promising("bits", "least_bits").alias("close")), "buckets")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = kept(pairs, "pairs").join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-        return kept(both.where(_similar(F.col("line_a"), F.col("line_b"), similarity, width)).select("a", "b"), "links")
+        pairs = kept(pairs.distinct(), "pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct()
+        texts = passing(lines.withColumn("member", F.xxhash64("node")), "member", wanted)
+        texts = kept(texts.groupBy("member", "node").agg(F.first("line").alias("line")), "texts")
+        texts = texts.select("member", "node", F.encode("line", "UTF-16BE").alias("line"))
+        both = pairs.join(texts.toDF("a", "node_a", "line_a"), "a").join(texts.toDF("b", "node_b", "line_b"), "b")
+        return kept(_similar(both, similarity, width), "links")
 
     # First every line is compared with its bucket's smallest.
-    stars = buckets.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
-    near = kept(connected_components(verified(promising(stars.join(signed.toDF("a", "values_a"), "a").join(signed.toDF("b", "values_b"), "b")))), "near")
+    near = kept(connected_components(verified(buckets.where("close and member != least").select(F.col("least").alias("a"), F.col("member").alias("b")))), "near")
     # Then lines of one bucket that aren't connected yet, which the join compares before it gives a pair.
-    placed = kept(buckets.join(near, "node", "left").select("bucket", "least", "node", F.coalesce("root", "node").alias("root")), "placed")
-    divided = placed.groupBy("bucket").agg(F.min("root").alias("lowest"), F.max("root").alias("highest")).where("lowest != highest")
-    members = kept(placed.join(divided.select("bucket"), "bucket").join(signed, "node"), "members")
-    one, other = [members.select("bucket", "least", F.col("node").alias(x), F.col("root").alias(f"root_{x}"), F.col("values").alias(f"values_{x}")) for x in "ab"]
-    rest = one.join(other.drop("least"), "bucket").where("a < b and root_a != root_b and least != a")
-    return connected_components(near, verified(promising(rest)))
+    roots = near.select(F.xxhash64("node").alias("member"), F.xxhash64("root").alias("root"))
+    placed = kept(buckets.drop("close").join(roots, "member", "left").withColumn("root", F.coalesce("root", "member")), "placed")
+    divided = placed.groupBy("bucket").agg(F.min("root").alias("lowest"), F.max("root").alias("highest"), F.count("*").alias("n")).where("n > 2 and lowest != highest")
+    members = kept(placed.join(divided.select("bucket"), "bucket"), "members")
+    one, other = [members.select("bucket", "least", *[F.col(c).alias(f"{c}_{x}") for c in ("member", "bits", "root")]) for x in "ab"]
+    rest = one.join(other.drop("least"), "bucket").where("member_a < member_b and root_a != root_b and least != member_a").where(promising("bits_a", "bits_b"))
+    return connected_components(near, verified(rest.select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))))
 
 
 def unique_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8,
@@ -99,8 +137,9 @@ def unique_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     removed = removed.groupBy(F.col("id").alias("_id"), F.col("print").alias("_print")).agg(F.collect_set("number").alias("removed"))
     lines = F.split(text_column, "\n")
     gone = F.coalesce("removed", F.array().cast("array<int>"))
-    stay = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i))
+    # The lines are bound to a variable, so that the text isn't split anew for each of them.
+    stay = F.transform(F.array(lines), lambda bound: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(bound) - 1), gone), lambda i: F.get(bound, i)), "\n"))[0]
     same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text_column) == F.col("_print"))
     return docs.select(id_column, text_column).join(removed, same, "left").select(
-        id_column, F.when(F.col(text_column).isNotNull(), F.array_join(stay, "\n")).alias("text"),
+        id_column, F.when(F.size(gone) > 0, stay).otherwise(F.col(text_column)).alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.size(gone).alias("n_removed"))

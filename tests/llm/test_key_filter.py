@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashscope.llm.exact_dedup import exact_duplicates
-from crashscope.llm.key_filter import key_filter
+from crashscope.llm.key_filter import key_filter, passing
 
 
 @pytest.mark.parametrize("count", [0, 1, 5000])
@@ -22,3 +22,15 @@ def test_copies_are_found_when_no_ids_are_broadcast(spark, documents):
         assert found.where("group_size = 20").count() == 20 and found.count() == 1000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_all_known_hashes_pass_and_few_others(spark):
+    rows = spark.range(20000).selectExpr("id", "xxhash64(id) AS hash")
+    found = {r.id for r in passing(rows, "hash", rows.where("id % 10 = 0").select("hash")).collect()}
+    assert found >= set(range(0, 20000, 10))
+    assert len(found) < 2000 + 18000 / 8
+
+
+def test_nothing_passes_without_keys(spark):
+    rows = spark.range(10).selectExpr("id", "xxhash64(id) AS hash")
+    assert passing(rows, "hash", rows.where("id < 0").select("hash")).count() == 0

@@ -1,6 +1,9 @@
 import random
 
-from crashscope.llm.line_dedup import unique_lines
+from pyspark.sql import functions as F
+
+from crashscope.llm.line_dedup import _agreeing, _lowest, unique_lines
+from crashscope.operators import kept
 from tests.llm.test_simhash import grouped
 
 
@@ -66,3 +69,40 @@ def test_different_texts_that_share_an_id_keep_their_lines(documents):
     rows = [(7, "repeated line\nonly here", "s"), (7, "a text of its own", "s"), (None, "repeated line", "s"), (None, "no id either\nrepeated line", "s"), (8, "repeated line\nlast", "s")]
     found = sorted(r.text for r in unique_lines(documents(rows)).collect())
     assert found == ["a text of its own", "last", "no id either", "only here", "repeated line"]
+
+
+def test_minhash_values_agree_as_often_as_lines_are_similar(spark):
+    draw = random.Random(8)
+    text = lambda length: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(length))
+    # 300 pairs with 60 of 100 shingles in common: 60 in 67 characters, and 20 of its own in each line
+    rows = []
+    for i in range(300):
+        common = text(67)
+        rows += [(f"a{i}", common + text(20)), (f"b{i}", common + text(20))]
+    found = {r.node: r[1:] for r in _lowest(spark.createDataFrame(rows, "node string, line string"), 8, 12).collect()}
+    agreeing = [sum(found[f"a{i}"][v] == found[f"b{i}"][v] for i in range(300)) / 300 for v in range(12)]
+    assert all(0.48 < share < 0.72 for share in agreeing)
+    assert 0.56 < sum(agreeing) / 12 < 0.64
+
+
+def test_agreeing_groups_of_bits(spark):
+    pairs = [(0x123456789ABC, 0x123456789ABC), (0x123456789ABC, 0x023456789ABD), (0, 0x111111111111)]
+    counts = spark.createDataFrame(pairs, "a long, b long").select("a", "b", _agreeing(F.col("a"), F.col("b"), 12).alias("n"))
+    assert [r.n for r in counts.collect()] == [12, 10, 0]
+
+
+def test_only_texts_of_promising_pairs_are_stored(spark, documents, monkeypatch):
+    stored = {}
+
+    def counted(df, label):
+        table = kept(df, label)
+        stored.setdefault(label, []).append(table.count())
+        return table
+
+    monkeypatch.setattr("crashscope.llm.line_dedup.kept", counted)
+    draw = random.Random(9)
+    # Lines of a bucket that have little else in common, and one near copy.
+    lines = ["".join(draw.choice("abcdefgh") for _ in range(200)) for _ in range(400)]
+    rows = [(i, line, "s") for i, line in enumerate([*lines, lines[0][:-1] + "#"])]
+    assert sum(r.n_removed for r in unique_lines(documents(rows)).collect()) == 1
+    assert stored["texts"][0] <= 40
