@@ -106,3 +106,22 @@ def test_only_texts_of_promising_pairs_are_stored(spark, documents, monkeypatch)
     rows = [(i, line, "s") for i, line in enumerate([*lines, lines[0][:-1] + "#"])]
     assert sum(r.n_removed for r in unique_lines(documents(rows)).collect()) == 1
     assert stored["texts"][0] <= 40
+
+
+def test_lines_that_share_a_passage_are_not_compared_pair_by_pair(spark, documents, monkeypatch):
+    stored = {}
+
+    def counted(df, label):
+        table = kept(df, label)
+        stored.setdefault(label, []).append(table.count())
+        return table
+
+    monkeypatch.setattr("crashscope.llm.line_dedup.kept", counted)
+    draw = random.Random(10)
+    text = lambda length: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(length))
+    # Any two lines have about half of their shingles in common, except for one near copy.
+    passage = text(300)
+    lines = [text(120) + passage for _ in range(300)]
+    rows = [(i, line, "s") for i, line in enumerate([*lines, lines[5][:-1] + "#"])]
+    assert [r.doc_id for r in unique_lines(documents(rows)).where("n_removed > 0").collect()] == [300]
+    assert sum(stored["pairs"]) <= 300
