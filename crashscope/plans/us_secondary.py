Secondary crashes: wider map cells and longer time slots, so fewer copies are shuffled

Symptom: us_secondary_crashes shuffled 285 MB for 0.06 GB of crashes, several times what it reads.
Evidence: 210 MB of it were earlier crashes, entered 5.6 times each in map cells 3 reaches wide and slots as long as the period, with times as decimals too wide for 8 bytes.
Fix: Cells are 10 reaches wide and slots 6 periods long, so a crash is entered 1.7 times. Times are decimals that fit 8 bytes. A later crash is compared with more earlier ones in dense places, but still stops at the first hit.
Effect: at 1 GB of input CPU 601 -> 496 s, shuffle 3.55 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 244 -> 218 MB; at 6 GB of input CPU 2720 -> 1867 s, shuffle 21.37 -> 8.76 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 43 -> 44 s, peak JVM execution memory of a task 378 -> 235 MB; with hot keys, at 1 GB of input CPU 616 -> 512 s, shuffle 3.55 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 244 -> 218 MB.

@@ -6,29 +6,43 @@ from pyspark.sql import functions as F
 from crashscope.functions.dates import wall_clock_number
 from crashscope.sources.readers import load_us
 
+#: Side of a map cell in reaches, and length of a time slot in periods. In larger ones fewer crashes
+#: lie so close to the edge that they are entered in the next one too, but more are compared.
+CELL_REACHES, SLOT_PERIODS = 10, 6
+
+
+def _interval(value: Column, width: float) -> Column:
+    """Number of the interval of ``width`` that holds ``value``."""
+    return F.floor(value / width).cast("long")
+
+
+def _entered(crashes: DataFrame, degrees: float, period: int) -> DataFrame:
+    """``crashes`` (``lat``, ``lng``, ``since``) in each ``row``, ``column`` and ``slot`` where a crash may follow them."""
+    reach, width = 1.01 * degrees, CELL_REACHES * degrees
+    lat, lng, since = F.col("lat"), F.col("lng"), F.col("since")
+    spans = {"row": (lat - reach, lat + reach, width), "column": (lng - reach, lng + reach, width), "slot": (since, since + period, SLOT_PERIODS * period)}
+    for name, (start, end, size) in spans.items():
+        crashes = crashes.select("*", F.explode(F.sequence(_interval(start, size), _interval(end, size))).alias(name))
+    return crashes
+
 
 def secondary_crashes(spark: SparkSession, source_dir: str, minutes: int = 60, degrees: float = 0.01) -> DataFrame:
     """Crashes per state, and how many of them follow another crash within ``minutes`` and ``degrees``.
 
-    Earlier crashes at one place and time are merged first, then entered in every map cell and period
-    that they reach. A later crash looks in its own cell and period only, and one hit is enough, so no
+    Earlier crashes at one place and time are merged first, then entered in every map cell and time slot
+    that they reach. A later crash looks in its own cell and slot only, and one hit is enough, so no
     pairs are listed. Spark doesn't know in how many cells crashes are entered and would take them for few
     enough to broadcast, so a hint has both sides shuffled.
     """
     us = load_us(spark, source_dir).where("start_ts is not null and start_lat is not null and start_lng is not null")
-    crashes = us.select("id", "state", "start_lat", "start_lng", wall_clock_number("start_ts").alias("at"))
-    width, reach, period = 3 * degrees, 1.01 * degrees, 60 * minutes
-
-    def cells(column: str) -> Column:
-        return F.explode(F.sequence(F.floor((F.col(column) - reach) / width), F.floor((F.col(column) + reach) / width)))
+    crashes = us.select("id", "state", "start_lat", "start_lng", wall_clock_number("start_ts").cast("decimal(18,6)").alias("at"))
+    width, period = CELL_REACHES * degrees, 60 * minutes
 
     before = crashes.groupBy(F.col("start_lat").alias("lat"), F.col("start_lng").alias("lng"), F.col("at").alias("since")).agg(
         F.min("id").alias("least_id"), F.max("id").alias("greatest_id"))
-    before = before.select("*", cells("lat").alias("row")).select("*", cells("lng").alias("column"))
-    slot = F.floor(F.col("since") / period)
-    before = before.select("*", F.explode(F.array(slot, slot + 1)).alias("slot"))
-    placed = crashes.select("*", F.floor(F.col("start_lat") / width).alias("own_row"), F.floor(F.col("start_lng") / width).alias("own_column"),
-                            F.floor(F.col("at") / period).alias("own_slot"))
+    before = _entered(before, degrees, period)
+    placed = crashes.select("*", _interval(F.col("start_lat"), width).alias("own_row"), _interval(F.col("start_lng"), width).alias("own_column"),
+                            _interval(F.col("at"), SLOT_PERIODS * period).alias("own_slot"))
     follows = (
         (F.col("own_row") == F.col("row")) & (F.col("own_column") == F.col("column")) & (F.col("own_slot") == F.col("slot"))
         & (F.col("at") > F.col("since")) & (F.col("at") - F.col("since") <= period)
